@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobtables.functions.once import with_column_once
+
 CORRUPT = "_corrupt_record"
 
 _id_name = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
@@ -112,7 +114,7 @@ def parsed_search(responses: DataFrame) -> DataFrame:
     an ``items`` array.
     """
     j = parse_body(F.col("body"), SEARCH_BODY_SCHEMA)
-    return responses.withColumn("j", j).withColumn(
+    return with_column_once(responses, "j", j).withColumn(
         "usable", (F.col("status") == 200) & F.col("j.items").isNotNull()
     )
 
@@ -120,7 +122,7 @@ def parsed_search(responses: DataFrame) -> DataFrame:
 def parsed_counts(responses: DataFrame) -> DataFrame:
     """Count responses with ``found`` parsed; ``usable`` marks rows that count."""
     j = parse_body(F.col("body"), COUNT_BODY_SCHEMA)
-    return responses.withColumn("found", j["found"]).withColumn(
+    return with_column_once(responses, "j", j).withColumn("found", F.col("j.found")).withColumn(
         "usable", (F.col("status") == 200) & F.col("found").isNotNull()
     )
 
@@ -133,7 +135,7 @@ def parsed_details(responses: DataFrame) -> DataFrame:
     """
     j = parse_body(F.col("body"), DETAIL_BODY_SCHEMA)
     return (
-        responses.withColumn("j", j)
+        with_column_once(responses, "j", j)
         .withColumn("is_object", is_json_object(F.col("j"), DETAIL_BODY_SCHEMA))
         .withColumn("usable", (F.col("status") == 200) & F.col("is_object"))
     )

@@ -60,17 +60,39 @@ def restrict_to_specialization(responses: DataFrame, specializations: DataFrame,
 
 
 def latest_usable_pages(search_responses: DataFrame) -> DataFrame:
-    """The latest usable response of each page key, with its parsed ``items``.
+    """The latest usable response of each page key: page key, ``fetched_at`` and ``body``.
 
-    ``max`` over ``(fetched_at, items)`` picks the latest and breaks exact
-    ties deterministically; it is a partial aggregation, so repeated pages
-    are combined before the shuffle.
+    ``max`` over ``(fetched_at, body)`` picks the latest and breaks exact
+    ties by the body, so identical copies count once.  It is a partial
+    aggregation: repeated pages are combined before the shuffle.
     """
     usable = parsed_search(search_responses).where("usable")
     return (
         usable.groupBy(*PAGE_KEY)
-        .agg(F.max(F.struct("fetched_at", F.col("j.items").alias("items"))).alias("w"))
-        .select(*PAGE_KEY, F.col("w.items").alias("items"))
+        .agg(F.max(F.struct("fetched_at", "body")).alias("w"))
+        .select(*PAGE_KEY, "w.fetched_at", "w.body")
+    )
+
+
+def items_of_pages(pages: DataFrame) -> DataFrame:
+    """One row per item of parsed pages (``parsed_search`` output), flattened."""
+    item = F.col("it")
+    return pages.select("crawl_id", "keyword", "region_id", "page", F.explode("j.items").alias("it")).select(
+        "crawl_id",
+        "keyword",
+        "region_id",
+        "page",
+        item["id"].alias("id"),
+        item["name"].alias("name"),
+        item["employer"]["name"].alias("employer_name"),
+        item["area"]["id"].alias("area_id"),
+        item["area"]["name"].alias("area_name"),
+        item["schedule"]["id"].alias("schedule_id"),
+        item["schedule"]["name"].alias("schedule_name"),
+        item["salary"]["from"].alias("salary_from"),
+        item["salary"]["to"].alias("salary_to"),
+        item["salary"]["currency"].alias("salary_currency"),
+        item["salary"]["gross"].alias("salary_gross"),
     )
 
 
@@ -86,31 +108,14 @@ def page_items(
     Allowed pages were requested for the named specialization and for a
     direct child region of the named country.  Repeated vacancies stay: the
     same id on several pages, keywords, regions or crawls gives several rows.
+    Only the winning body of each page is parsed a second time.
     """
     regions = country_regions(area_tree, country).select(F.col("id").alias("region_id"))
     allowed = (
         search_responses.join(specialization_ids(specializations, specialization), "specialization_id", "left_semi")
         .join(regions, "region_id", "left_semi")
     )
-    pages = latest_usable_pages(allowed)
-    item = F.col("it")
-    return pages.select("crawl_id", "keyword", "region_id", "page", F.explode("items").alias("it")).select(
-        "crawl_id",
-        "keyword",
-        "region_id",
-        "page",
-        item["id"].alias("id"),
-        item["name"].alias("name"),
-        item["employer"]["name"].alias("employer_name"),
-        item["area"]["id"].alias("area_id"),
-        item["area"]["name"].alias("area_name"),
-        item["schedule"]["id"].alias("schedule_id"),
-        item["schedule"]["name"].alias("schedule_name"),
-        item["salary"]["from"].alias("salary_from"),
-        item["salary"]["to"].alias("salary_to"),
-        item["salary"]["currency"].alias("salary_currency"),
-        item["salary"]["gross"].alias("salary_gross"),
-    )
+    return items_of_pages(parsed_search(latest_usable_pages(allowed).withColumn("status", F.lit(200))))
 
 
 def latest_details(detail_responses: DataFrame) -> DataFrame:
@@ -118,29 +123,20 @@ def latest_details(detail_responses: DataFrame) -> DataFrame:
 
     Columns: ``id``, ``description`` (HTML as stored), ``experience_id``,
     ``experience_name``, ``key_skills`` (skill names in body order, unchanged)
-    and ``skills_text`` (the names joined by one space).
+    and ``skills_text`` (the names joined by one space).  Exact ties in
+    ``fetched_at`` are broken by the body.
     """
-    d = parsed_details(detail_responses).where("usable")
+    usable = parsed_details(detail_responses).where("usable")
+    picked = usable.groupBy("id").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
+    d = parsed_details(picked.select("id", F.lit(200).alias("status"), "w.fetched_at", "w.body"))
     j = F.col("j")
-    picked = d.groupBy("id").agg(
-        F.max(
-            F.struct(
-                F.col("fetched_at"),
-                j["description"].alias("description"),
-                j["experience"]["id"].alias("experience_id"),
-                j["experience"]["name"].alias("experience_name"),
-                j["key_skills"]["name"].alias("key_skills"),
-            )
-        ).alias("w")
-    )
-    w = F.col("w")
-    return picked.select(
+    return d.select(
         "id",
-        w["description"].alias("description"),
-        w["experience_id"].alias("experience_id"),
-        w["experience_name"].alias("experience_name"),
-        w["key_skills"].alias("key_skills"),
-        F.array_join(w["key_skills"], " ").alias("skills_text"),
+        j["description"].alias("description"),
+        j["experience"]["id"].alias("experience_id"),
+        j["experience"]["name"].alias("experience_name"),
+        j["key_skills"]["name"].alias("key_skills"),
+        F.array_join(j["key_skills"]["name"], " ").alias("skills_text"),
     )
 
 

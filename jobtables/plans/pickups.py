@@ -54,18 +54,26 @@ def pickup_counts_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct bases, affiliated bases, locations and times.
-
-    One pass with fixed-size sketches merged across partitions; with the
-    default relative standard deviation of 1% the estimates stay well within
-    5% of the exact counts.
+def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct bases, affiliated bases, locations and times.
+
+    One pass with DataSketches HLL sketches of ``2**lg_config_k`` buckets:
+    each task keeps one small binary sketch per column and the union is
+    order-independent.  With the default 14 the relative standard error is
+    about 0.8%, so the estimates stay well within 5% of the exact counts;
+    small cardinalities are counted exactly.  NULLs are skipped by the
+    sketch.  Pickup times are sketched as their text, which is one-to-one.
     """
-    return pickup_rows(spark, data_dir).agg(
-        F.approx_count_distinct("dispatching_base_num", rsd).alias("approx_bases"),
-        F.approx_count_distinct("affiliated_base_num", rsd).alias("approx_affiliated"),
-        F.approx_count_distinct("locationid", rsd).alias("approx_locations"),
-        F.approx_count_distinct("pickup_date", rsd).alias("approx_times"),
+    rows = pickup_rows(spark, data_dir)
+
+    def estimate(col, name: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)).alias(name)
+
+    return rows.agg(
+        estimate(F.col("dispatching_base_num"), "approx_bases"),
+        estimate(F.col("affiliated_base_num"), "approx_affiliated"),
+        estimate(F.col("locationid"), "approx_locations"),
+        estimate(F.col("pickup_date").cast("string"), "approx_times"),
     )
 
 

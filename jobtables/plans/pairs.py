@@ -14,9 +14,11 @@ def append_lines(lines: DataFrame, folder: str) -> None:
     """Append text lines, in file and line order, as new files of a table folder.
 
     Existing files stay; the next scan of the folder sees old and new lines.
+    Range partitioning on file and line keeps the order across the written
+    files and spreads one large input file over several tasks.
     """
     (
-        lines.repartition(F.col("file_name"))
+        lines.repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
         .select("line")
         .write.mode("append")

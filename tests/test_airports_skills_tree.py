@@ -138,3 +138,75 @@ def test_area_tree_paths_any_depth(spark):
     got = {r["id"]: (r["depth"], r["path"], r["parent_id"], r["root_id"]) for r in crawl.tree_paths(df).collect()}
     assert got["5"] == (4, "a / b / c / d / e", "4", "1")
     assert got["1"] == (0, "a", None, "1")
+
+
+def _moved_last(row: tuple, last: list[str]) -> tuple:
+    named = dict(zip(AIRPORT_COLUMNS, row))
+    return tuple(named[c] for c in AIRPORT_COLUMNS if c not in last) + tuple(named[c] for c in last)
+
+
+def test_airport_type_partitions(spark, data_dir):
+    got = airports.airport_type_partitions(spark, data_dir)
+    assert got.columns[-1] == "type"
+    expected = Counter(_moved_last(r[2:], ["type"]) for r in brute_airports(data_dir))
+    assert _rows(got) == expected
+
+
+def test_airport_type_country_partitions(spark, data_dir):
+    got = airports.airport_type_country_partitions(spark, data_dir)
+    assert got.columns[-2:] == ["type", "iso_country"]
+    expected = Counter(_moved_last(r[2:], ["type", "iso_country"]) for r in brute_airports(data_dir))
+    assert _rows(got) == expected
+
+
+def _feed(data_dir):
+    return _table(data_dir, "airport_feed").astype(object).where(lambda f: f.notna(), None).to_dict("records")
+
+
+def test_airport_new_type_rows(spark, data_dir):
+    keys = {r[2 + AIRPORT_COLUMNS.index("type")] for r in brute_airports(data_dir)} - {None}
+    got = airports.airport_new_type_rows(spark, data_dir)
+    expected = Counter(tuple(f[c] for c in got.columns) for f in _feed(data_dir) if f["type"] is None or f["type"] not in keys)
+    assert _rows(got) == expected
+
+
+def test_airport_incremental_load(spark, data_dir):
+    loaded = [dict(zip(AIRPORT_COLUMNS, r[2:])) for r in brute_airports(data_dir)]
+    types = {r["type"] for r in loaded}
+    new = []
+    for f in _feed(data_dir):
+        t = None if f["type"] == "" else f["type"]
+        if t in types:
+            continue
+        coords = f["coordinates"]
+        lat, lon = (coords.split(",", 1) + [None])[:2] if coords is not None else (None, None)
+        row = {c: None for c in AIRPORT_COLUMNS}
+        for c in ["ident", "name", "elevation_ft", "continent", "iso_region", "municipality", "gps_code",
+                  "iata_code", "local_code", "iso_country"]:
+            row[c] = f[c]
+        row["type"] = t
+        row["latitude_deg"] = lat.strip() if lat is not None else None
+        row["longitude_deg"] = lon.strip() if lon is not None else None
+        new.append(row)
+    got = airports.airport_incremental_load(spark, data_dir)
+    expected = Counter(tuple(r[c] for c in got.columns) for r in loaded + new)
+    assert _rows(got) == expected
+
+
+def test_database_lifecycle(spark, data_dir):
+    got = {r["table_name"]: (r["in_catalog"], r["rows_left"]) for r in airports.database_lifecycle(spark, data_dir).collect()}
+    assert got == {"E": (False, len(brute_airports(data_dir))), "M": (False, 0)}
+
+
+def test_table_inventory(spark, sf001):
+    rows = airports.table_inventory(spark, sf001).collect()
+    by_table = defaultdict(list)
+    for r in rows:
+        by_table[r["table_name"]].append(r)
+    assert set(by_table) == {"airport_codes", "airport_codes_part"}
+    plain = sorted(by_table["airport_codes"], key=lambda r: r["ordinal"])
+    assert [r["column_name"] for r in plain] == AIRPORT_COLUMNS
+    part = sorted(by_table["airport_codes_part"], key=lambda r: r["ordinal"])
+    assert part[-1]["column_name"] == "type" and part[-1]["is_partition"]
+    assert not any(r["is_partition"] for r in part[:-1] + plain)
+    assert all(r["data_type"] == ("bigint" if r["column_name"] == "id" else "string") for r in rows)

@@ -8,6 +8,8 @@ table and over its copies in five storage formats.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,27 +83,34 @@ def _to_second(df: DataFrame) -> DataFrame:
     return df.withColumn("pickup_date", F.date_trunc("second", F.col("pickup_date")).cast("timestamp_ntz"))
 
 
-def pickup_format_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _format_copy(spark: SparkSession, rows: DataFrame, fmt: str, path: str) -> DataFrame:
+    """Overwrite one format's copy twice, read it back and count it (one result row)."""
+    fm.write_format(rows, fmt, path, mode="overwrite")
+    fm.write_format(rows, fmt, path, mode="overwrite")
+    back = fm.read_format(spark, fmt, path, dl.PICKUP_SCHEMA)
+    same = fm.same_multiset(_to_second(rows), _to_second(back))
+    counts = scan_counts(back).first()
+    return (fmt, counts["rows"], counts["location_non_null"], counts["distinct_bases"], counts["distinct_locations"], same)
+
+
+def pickup_format_copies(spark: SparkSession, data_dir: str, parallelism: int = len(fm.FORMATS)) -> DataFrame:
     """Copy the pickup table into every format by overwrite, read each back, reconcile counts.
 
     Each copy is overwritten twice and read back from storage.  The typed
     input is materialised once as a checkpoint so all five copies and the
-    comparisons start from the same rows without re-parsing the text.
+    comparisons start from the same rows without re-parsing the text.  The
+    five copies are independent jobs, submitted side by side from a thread
+    pool so that one format's short stages do not leave the cluster idle.
     """
     rows = pickup_rows(spark, data_dir).checkpoint(eager=True)
     base = fresh_dir(spark, "pickup-formats")
-    parts = []
-    for fmt in fm.FORMATS:
-        path = f"{base}/{fmt}"
-        fm.write_format(rows, fmt, path, mode="overwrite")
-        fm.write_format(rows, fmt, path, mode="overwrite")
-        back = fm.read_format(spark, fmt, path, dl.PICKUP_SCHEMA)
-        same = fm.same_multiset(_to_second(rows), _to_second(back))
-        parts.append(scan_counts(back).select(F.lit(fmt).alias("format"), "*", F.lit(same).alias("same_rows")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        report = list(pool.map(lambda fmt: _format_copy(spark, rows, fmt, f"{base}/{fmt}"), fm.FORMATS))
+    return spark.createDataFrame(
+        report,
+        "format string, rows bigint, location_non_null bigint, distinct_bases bigint, "
+        "distinct_locations bigint, same_rows boolean",
+    )
 
 
 PARQUET_CODECS = ["uncompressed", "gzip", "snappy"]

@@ -119,8 +119,16 @@ def _read_sequencefile(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
-    """True when two DataFrames hold the same rows with the same repeats (NULLs equal)."""
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    """True when two DataFrames hold the same rows with the same repeats (NULLs equal).
+
+    One aggregation over both sides: rows of ``a`` count +1 and rows of ``b``
+    count -1 per distinct row, combined map-side before the shuffle; the two
+    agree when no row is left with a non-zero balance.
+    """
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(1).alias("__side")).unionByName(b.select(*cols, F.lit(-1).alias("__side")))
+    balance = tagged.groupBy(*cols).agg(F.sum("__side").alias("__balance"))
+    return balance.where(F.col("__balance") != 0).isEmpty()
 
 
 def folder_bytes(spark: SparkSession, path: str) -> DataFrame:

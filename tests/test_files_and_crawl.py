@@ -220,3 +220,28 @@ def test_crawl_status_summary(spark, data_dir):
         for r in crawl.crawl_status_summary(spark, data_dir).collect()
     )
     assert got == expected
+
+
+def test_pickup_format_copies(spark, data_dir):
+    counts = tuple(pickups.pickup_counts(spark, data_dir).first())
+    got = {r["format"]: r for r in pickups.pickup_format_copies(spark, data_dir).collect()}
+    assert set(got) == {"text", "sequencefile", "parquet", "orc", "avro"}
+    for r in got.values():
+        assert (r["rows"], r["location_non_null"], r["distinct_bases"], r["distinct_locations"]) == counts
+        assert r["same_rows"] is True
+
+
+def test_parquet_compression(spark, sf001):
+    got = pickups.parquet_compression(spark, sf001).collect()
+    assert {r["codec"] for r in got} == {"uncompressed", "gzip", "snappy"}
+    rows = pickups.pickup_counts(spark, sf001).first()["rows"]
+    assert all(r["rows"] == rows and r["same_rows"] and r["bytes"] > 0 for r in got)
+
+
+def test_same_multiset_counts_repeats(spark):
+    from jobtables.sources.formats import same_multiset
+
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
+    assert same_multiset(a, a)
+    assert not same_multiset(a, b)

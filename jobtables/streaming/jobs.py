@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from jobtables.sources import delimited as dl
 from jobtables.sources import vacancies as vac
 from jobtables.sources.responses import PAGE_KEY, parsed_details, parsed_search
-from jobtables.streaming.versions import batch_writer, current_rows, run_available
+from jobtables.streaming.versions import batch_writer, compact, current_rows, run_available
 
 # ------------------------------------------------------------------- pickups
 
@@ -98,6 +98,11 @@ def run_search_pages(
     run_available(usable.writeStream.foreachBatch(writer), checkpoint)
 
 
+def compact_pages(spark: SparkSession, versions: str) -> str | None:
+    """Fold the page versions written so far into one snapshot; reads then start there."""
+    return compact(spark, versions, PAGE_KEY, "fetched_at", ["body"], _PAGE_VERSION_SCHEMA)
+
+
 def current_page_items(spark: SparkSession, versions: str) -> DataFrame:
     """Vacancy occurrences of the latest usable version of every page key."""
     pages = current_rows(spark, versions, PAGE_KEY, "fetched_at", ["body"], _PAGE_VERSION_SCHEMA)
@@ -114,6 +119,11 @@ def run_detail_versions(spark: SparkSession, folder: str, checkpoint: str, versi
     run_available(usable.writeStream.foreachBatch(batch_writer(versions, ["id"], "fetched_at", ["body"])), checkpoint)
 
 
+def compact_details(spark: SparkSession, versions: str) -> str | None:
+    """Fold the detail versions written so far into one snapshot; reads then start there."""
+    return compact(spark, versions, ["id"], "fetched_at", ["body"], _DETAIL_VERSION_SCHEMA)
+
+
 def current_details(spark: SparkSession, versions: str) -> DataFrame:
     """The details table: the latest usable detail per id over all versions."""
     latest = current_rows(spark, versions, ["id"], "fetched_at", ["body"], _DETAIL_VERSION_SCHEMA)

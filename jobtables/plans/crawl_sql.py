@@ -8,6 +8,8 @@ object with a non-null ``id``.
 
 from __future__ import annotations
 
+from jobtables.plans.vacancies_sql import _INGEST_CTES
+
 _PLAN_CTES = r"""
 count_keys AS (
   SELECT DISTINCT crawl_id, keyword, region_id, specialization_id FROM count_responses
@@ -96,3 +98,34 @@ SELECT source, status, count(*) AS requests, count(*) FILTER (WHERE bad) AS bad_
 FROM tagged
 GROUP BY source, status
 """
+
+# The tree is walked through its JSON form, so every level has one type and
+# the recursion goes as deep as the data does.
+AREA_TREE_PATHS_SQL = r"""
+WITH RECURSIVE walk(id, name, parent_id, root_id, depth, path, kids) AS (
+  SELECT id, name, CAST(NULL AS VARCHAR), id, 0, name, CAST(to_json(areas) AS VARCHAR)
+  FROM area_tree
+  UNION ALL
+  SELECT k->>'id', k->>'name', w.id, w.root_id, w.depth + 1, w.path || ' / ' || (k->>'name'),
+         CAST(k->'areas' AS VARCHAR)
+  FROM walk w, unnest(from_json(w.kids, '["JSON"]')) AS u(k)
+  WHERE w.kids IS NOT NULL AND json_type(w.kids) = 'ARRAY'
+)
+SELECT id, name, parent_id, root_id, depth, path FROM walk
+"""
+
+MISSING_DETAILS_SQL = f"""
+WITH {_INGEST_CTES},
+found_ids AS (SELECT DISTINCT id FROM items),
+missing AS (
+  SELECT f.id FROM found_ids f LEFT JOIN details d ON d.id = f.id WHERE d.id IS NULL
+),
+history AS (
+  SELECT id, count(*) OVER (PARTITION BY id) AS attempts, status,
+         row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, status DESC) AS rn
+  FROM detail_responses
+)
+SELECT m.id, coalesce(h.attempts, 0) AS attempts, h.status AS last_status
+FROM missing m
+LEFT JOIN (SELECT * FROM history WHERE rn = 1) h ON h.id = m.id
+"""

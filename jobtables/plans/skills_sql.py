@@ -15,3 +15,19 @@ FROM skills
 WHERE skill IS NOT NULL AND skill <> ''
 GROUP BY skill
 """
+
+SKILL_SALARY_SQL = f"""
+WITH {_INGEST_CTES},
+skills AS (
+  SELECT DISTINCT id, lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g')) AS skill
+  FROM (SELECT id, unnest(key_skills) AS s FROM details)
+),
+rows AS (
+  SELECT k.skill, v.avg_salary
+  FROM vacancies v JOIN skills k ON k.id = v.id
+  WHERE v.avg_salary IS NOT NULL AND k.skill IS NOT NULL AND k.skill <> ''
+)
+SELECT skill, count(*) AS rows, avg(avg_salary) AS mean_salary, median(avg_salary) AS median_salary
+FROM rows
+GROUP BY skill
+"""

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 _PICKUP_ROWS_CTES = r"""
 numbered AS (
-  SELECT file_name, line_no,
+  SELECT file_name, line_no, line,
          regexp_replace(line, '^\s+|\s+$', '', 'g') AS text,
          row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS pos
   FROM pickup_lines
 ),
 fields AS (
-  SELECT string_split(text, ',') AS f FROM numbered WHERE pos > 1 AND text <> ''
+  SELECT file_name, line_no, line, string_split(text, ',') AS f FROM numbered WHERE pos > 1 AND text <> ''
 ),
 pickups AS (
   SELECT nullif(f[1], '') AS dispatching_base_num,
@@ -49,3 +49,19 @@ SELECT dispatching_base_num,
 FROM pickups
 GROUP BY dispatching_base_num
 """
+
+PICKUP_BAD_LINES_SQL = f"""
+WITH {_PICKUP_ROWS_CTES},
+checked AS (
+  SELECT file_name, line_no, line, CASE
+      WHEN len(f) <> 4 THEN 'field_count'
+      WHEN f[2] <> '' AND NOT coalesce(
+        regexp_full_match(f[2], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+        AND try_strptime(f[2], '%Y-%m-%d %H:%M:%S') IS NOT NULL, false) THEN 'bad_timestamp'
+      WHEN f[4] <> '' AND NOT coalesce(
+        regexp_full_match(f[4], '[+-]?[0-9]+') AND try_cast(f[4] AS INTEGER) IS NOT NULL, false) THEN 'bad_location'
+    END AS reason
+  FROM fields
+)
+SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL
+"""

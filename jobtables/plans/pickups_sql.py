@@ -29,6 +29,11 @@ pickups AS (
 )
 """
 
+PICKUP_ROWS_SQL = f"""
+WITH {_PICKUP_ROWS_CTES}
+SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid FROM pickups
+"""
+
 PICKUP_COUNTS_SQL = f"""
 WITH {_PICKUP_ROWS_CTES}
 SELECT count(*) AS rows,

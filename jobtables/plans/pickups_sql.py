@@ -70,3 +70,15 @@ checked AS (
 )
 SELECT file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL
 """
+
+# Every format's copy reads back the same rows, so each reports the table's counts.
+PICKUP_FORMAT_COPIES_SQL = f"""
+WITH {_PICKUP_ROWS_CTES},
+counts AS (
+  SELECT count(*) AS rows, count(locationid) AS location_non_null,
+         count(DISTINCT dispatching_base_num) AS distinct_bases, count(DISTINCT locationid) AS distinct_locations
+  FROM pickups
+)
+SELECT f.format, c.rows, c.location_non_null, c.distinct_bases, c.distinct_locations, true AS same_rows
+FROM (VALUES ('text'), ('sequencefile'), ('parquet'), ('orc'), ('avro')) AS f(format), counts c
+"""

@@ -145,6 +145,20 @@ SELECT rule, id, name, raw_grade, avg_salary FROM tagged WHERE rule <> ''
 """
 )
 
+VACANCY_REPORT_EXPORT_SQL = _with(
+    """
+SELECT v.id, v.name, v.employer_name, v.region, v.area_name, v.schedule_name, v.avg_salary,
+       v.description, v.key_skills, v.experience_name, g.grade, g.grade_source
+FROM vacancies v
+LEFT JOIN (
+  SELECT DISTINCT id, name, grade,
+         CASE WHEN grade IN ('junior', 'middle', 'middle/senior', 'senior') THEN 'name'
+              WHEN grade = 'not defined' THEN 'description' END AS grade_source
+  FROM graded2) g
+  ON g.id = v.id AND g.name = v.name
+"""
+)
+
 VACANCY_GRADES_SQL = _with(
     """
 SELECT DISTINCT id, name, raw_grade, grade,

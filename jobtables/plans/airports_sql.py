@@ -101,3 +101,28 @@ UNION ALL
 SELECT {_columns(['type'])} FROM feed n
 WHERE NOT EXISTS (SELECT 1 FROM airports a WHERE a.type IS NOT DISTINCT FROM n.type)"""
 )
+
+# After both drops: the external table's files still hold every loaded row,
+# the managed table's are gone, and neither table is in the catalog.
+DATABASE_LIFECYCLE_SQL = _with(
+    """SELECT 'E' AS table_name, false AS in_catalog, (SELECT count(*) FROM airports) AS rows_left
+UNION ALL
+SELECT 'M', false, 0"""
+)
+
+
+def _inventory_rows() -> str:
+    rows = []
+    for table, last in (("airport_codes", []), ("airport_codes_part", ["type"])):
+        order = [c for c in AIRPORT_COLUMNS if c not in last] + last
+        for i, c in enumerate(order, start=1):
+            kind = "bigint" if c == "id" else "string"
+            rows.append(f"('{table}', '{c}', '{kind}', {'true' if c in last else 'false'}, {i})")
+    return ",\n  ".join(rows)
+
+
+TABLE_INVENTORY_SQL = f"""
+SELECT * FROM (VALUES
+  {_inventory_rows()}
+) AS t(table_name, column_name, data_type, is_partition, ordinal)
+"""

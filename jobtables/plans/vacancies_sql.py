@@ -312,3 +312,40 @@ SELECT * FROM search_responses
 WHERE specialization_id IN (
   SELECT id FROM specializations WHERE name = 'Информационные технологии, интернет, телеком')
 """
+
+
+# Senior, senior/team lead and team lead rows after rules r1 to r3, ranked
+# together with mid-ranks for ties.  With at most three groups the chi-square
+# tail has 1 or 2 degrees of freedom: exp(-h/2) for two, and for one
+# erfc(sqrt(h/2)), integrated here with Simpson's rule over [z, z + 8]
+# (20,000 intervals; the error is far below the compared digits).
+SENIOR_KRUSKAL_WALLIS_SQL = _with(
+    """,
+data AS (
+  SELECT raw_grade AS g, avg_salary AS x FROM tagged
+  WHERE (rule IS NULL OR rule NOT IN ('r1', 'r2', 'r3')) AND avg_salary IS NOT NULL
+    AND raw_grade IN ('senior', 'senior/team lead', 'team lead')
+),
+ranked AS (
+  SELECT g, x, (rank() OVER (ORDER BY x) - 1) + (count(*) OVER (PARTITION BY x) + 1) / 2.0 AS r FROM data
+),
+sums AS (SELECT g, sum(r) AS rs, CAST(count(*) AS DOUBLE) AS ni FROM ranked GROUP BY g),
+ties AS (SELECT coalesce(sum(t * t * t - t), 0) AS tt FROM (SELECT CAST(count(*) AS DOUBLE) AS t FROM data GROUP BY x)),
+stats AS (SELECT coalesce(sum(ni), 0) AS n, count(*) AS k, sum(rs * rs / ni) AS s FROM sums),
+hs AS (
+  SELECT n, k, CASE WHEN k >= 2 AND 1 - tt / (n * n * n - n) > 0
+                    THEN (12.0 / (n * (n + 1)) * s - 3 * (n + 1)) / (1 - tt / (n * n * n - n)) END AS h
+  FROM stats, ties
+)
+SELECT CAST(n AS BIGINT) AS n_total, CAST(k AS INTEGER) AS groups, h,
+       CASE WHEN h IS NULL THEN NULL
+            WHEN k = 3 THEN exp(-h / 2)
+            WHEN k = 2 THEN (
+              SELECT 2 / sqrt(pi()) * (8.0 / 20000) / 3 * sum(
+                       CASE WHEN i = 0 OR i = 20000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
+                       * exp(-pow(sqrt(h / 2) + i * (8.0 / 20000), 2)))
+              FROM range(0, 20001) AS steps(i))
+       END AS p_value
+FROM hs
+"""
+)

@@ -314,17 +314,24 @@ WHERE specialization_id IN (
 """
 
 
-# Senior, senior/team lead and team lead rows after rules r1 to r3, ranked
-# together with mid-ranks for ties.  With at most three groups the chi-square
-# tail has 1 or 2 degrees of freedom: exp(-h/2) for two, and for one
-# erfc(sqrt(h/2)), integrated here with Simpson's rule over [z, z + 8]
-# (20,000 intervals; the error is far below the compared digits).
-SENIOR_KRUSKAL_WALLIS_SQL = _with(
-    """,
+def _kruskal_wallis_sql(labels: list[str]) -> str:
+    """Kruskal-Wallis H and p over the rows after rules r1 to r3 with a raw grade in ``labels``.
+
+    Values are ranked together with mid-ranks for ties.  The p-value is the
+    chi-square upper tail with ``d = k - 1`` degrees of freedom in closed
+    form, with ``x = h / 2``: for even ``d``, ``exp(-x) * sum(x^j / j!)`` over
+    ``j < d / 2``; for odd ``d``, ``erfc(sqrt(x))`` plus
+    ``exp(-x) * sum(x^(j + 1/2) / gamma(j + 3/2))`` over ``j < (d - 1) / 2``.
+    ``erfc`` is integrated with Simpson's rule over ``[z, z + 8]`` in 20,000
+    intervals, far finer than the compared digits.
+    """
+    listed = ", ".join("'" + label + "'" for label in labels)
+    return _with(
+        f""",
 data AS (
   SELECT raw_grade AS g, avg_salary AS x FROM tagged
   WHERE (rule IS NULL OR rule NOT IN ('r1', 'r2', 'r3')) AND avg_salary IS NOT NULL
-    AND raw_grade IN ('senior', 'senior/team lead', 'team lead')
+    AND raw_grade IN ({listed})
 ),
 ranked AS (
   SELECT g, x, (rank() OVER (ORDER BY x) - 1) + (count(*) OVER (PARTITION BY x) + 1) / 2.0 AS r FROM data
@@ -336,16 +343,31 @@ hs AS (
   SELECT n, k, CASE WHEN k >= 2 AND 1 - tt / (n * n * n - n) > 0
                     THEN (12.0 / (n * (n + 1)) * s - 3 * (n + 1)) / (1 - tt / (n * n * n - n)) END AS h
   FROM stats, ties
+),
+tails AS (
+  SELECT n, k, h, h / 2 AS hx, k - 1 AS d FROM hs
 )
 SELECT CAST(n AS BIGINT) AS n_total, CAST(k AS INTEGER) AS groups, h,
        CASE WHEN h IS NULL THEN NULL
-            WHEN k = 3 THEN exp(-h / 2)
-            WHEN k = 2 THEN (
+            WHEN d % 2 = 0 THEN (
+              SELECT exp(-hx) * sum(pow(hx, j) / gamma(j + 1)) FROM range(0, d // 2) AS terms(j))
+            ELSE (
               SELECT 2 / sqrt(pi()) * (8.0 / 20000) / 3 * sum(
                        CASE WHEN i = 0 OR i = 20000 THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END
-                       * exp(-pow(sqrt(h / 2) + i * (8.0 / 20000), 2)))
+                       * exp(-pow(sqrt(hx) + i * (8.0 / 20000), 2)))
               FROM range(0, 20001) AS steps(i))
+              + coalesce((SELECT exp(-hx) * sum(pow(hx, j + 0.5) / gamma(j + 1.5))
+                          FROM range(0, (d - 1) // 2) AS terms(j)), 0)
        END AS p_value
-FROM hs
+FROM tails
 """
-)
+    )
+
+
+SENIOR_KRUSKAL_WALLIS_SQL = _kruskal_wallis_sql(["senior", "senior/team lead", "team lead"])
+
+# The ten raw labels that recode to a stated grade.
+RAW_GRADE_KRUSKAL_WALLIS_SQL = _kruskal_wallis_sql([
+    "junior", "junior/middle", "middle", "middle/senior", "senior", "senior/team lead",
+    "architect", "architect/team lead", "team lead", "middle/senior/team lead",
+])

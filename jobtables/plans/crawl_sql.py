@@ -8,7 +8,7 @@ object with a non-null ``id``.
 
 from __future__ import annotations
 
-from jobtables.plans.vacancies_sql import _INGEST_CTES
+from jobtables.plans.vacancies_sql import INGEST_CTES
 
 _PLAN_CTES = r"""
 count_keys AS (
@@ -115,7 +115,7 @@ SELECT id, name, parent_id, root_id, depth, path FROM walk
 """
 
 MISSING_DETAILS_SQL = f"""
-WITH {_INGEST_CTES},
+WITH {INGEST_CTES},
 found_ids AS (SELECT DISTINCT id FROM items),
 missing AS (
   SELECT f.id FROM found_ids f LEFT JOIN details d ON d.id = f.id WHERE d.id IS NULL

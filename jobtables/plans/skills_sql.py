@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from jobtables.plans.vacancies_sql import _INGEST_CTES
+from jobtables.plans.vacancies_sql import INGEST_CTES
 
 SKILL_FREQUENCIES_SQL = f"""
-WITH {_INGEST_CTES},
+WITH {INGEST_CTES},
 skills AS (
   SELECT DISTINCT id, lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g')) AS skill
   FROM (SELECT id, unnest(key_skills) AS s FROM details)
@@ -17,7 +17,7 @@ GROUP BY skill
 """
 
 SKILL_SALARY_SQL = f"""
-WITH {_INGEST_CTES},
+WITH {INGEST_CTES},
 skills AS (
   SELECT DISTINCT id, lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g')) AS skill
   FROM (SELECT id, unnest(key_skills) AS s FROM details)

@@ -9,7 +9,7 @@ usable detail per id, net salary, and title grades.
 
 from __future__ import annotations
 
-_INGEST_CTES = r"""
+INGEST_CTES = r"""
 spec AS (
   SELECT id FROM specializations
   WHERE name = 'Информационные технологии, интернет, телеком'
@@ -123,7 +123,7 @@ stated AS (
 
 
 def _with(body: str) -> str:
-    return "WITH" + _INGEST_CTES + body
+    return "WITH" + INGEST_CTES + body
 
 
 SEARCH_PAGE_ITEMS_SQL = _with("SELECT * FROM items")

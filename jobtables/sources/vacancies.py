@@ -55,8 +55,9 @@ def specialization_ids(specializations: DataFrame, name: str = DEFAULT_SPECIALIZ
 
 
 def restrict_to_specialization(responses: DataFrame, specializations: DataFrame, name: str = DEFAULT_SPECIALIZATION) -> DataFrame:
-    """Responses requested for the named specialization, all columns unchanged."""
-    return responses.join(specialization_ids(specializations, name), "specialization_id", "left_semi")
+    """Responses requested for the named specialization, all columns unchanged and in their order."""
+    kept = responses.join(specialization_ids(specializations, name), "specialization_id", "left_semi")
+    return kept.select(*responses.columns)
 
 
 def latest_usable_pages(search_responses: DataFrame) -> DataFrame:

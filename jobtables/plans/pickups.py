@@ -56,6 +56,20 @@ def pickup_counts_by_base(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pickup_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups and located pickups per dispatching base and hour of the pickup time.
+
+    The hour is rebuilt from the local date-time fields, so no time zone is
+    involved; a NULL base or time is a group of its own.  One aggregation,
+    combined map-side, so a busy base costs no more than its partial counts.
+    """
+    t = F.col("pickup_date")
+    hour = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    return pickup_rows(spark, data_dir).groupBy("dispatching_base_num", hour.alias("pickup_hour")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("locationid").alias("location_non_null")
+    )
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
     """HyperLogLog estimates of distinct bases, affiliated bases, locations and times.
 

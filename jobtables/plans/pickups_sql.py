@@ -82,3 +82,11 @@ counts AS (
 SELECT f.format, c.rows, c.location_non_null, c.distinct_bases, c.distinct_locations, true AS same_rows
 FROM (VALUES ('text'), ('sequencefile'), ('parquet'), ('orc'), ('avro')) AS f(format), counts c
 """
+
+PICKUP_HOURLY_COUNTS_SQL = f"""
+WITH {_PICKUP_ROWS_CTES}
+SELECT dispatching_base_num, date_trunc('hour', pickup_date) AS pickup_hour,
+       count(*) AS rows, count(locationid) AS location_non_null
+FROM pickups
+GROUP BY ALL
+"""

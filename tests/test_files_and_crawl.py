@@ -245,3 +245,55 @@ def test_same_multiset_counts_repeats(spark):
     b = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
     assert same_multiset(a, a)
     assert not same_multiset(a, b)
+
+
+def test_crawl_refetch_changes(spark, data_dir):
+    search = _table(data_dir, "search_responses")
+    versions = defaultdict(list)
+    for r in search.itertuples(index=False):
+        if _usable_page(r.status, r.body):
+            versions[(r.crawl_id, r.keyword, r.region_id, r.specialization_id, r.page)].append((r.fetched_at, r.body))
+    expected = Counter()
+    for key, vs in versions.items():
+        latest = max(vs)
+        earlier = [v for v in vs if v[0] < latest[0]]
+        if not earlier:
+            continue
+        previous = max(earlier)
+
+        def ids(body):
+            return {it.get("id") for it in json.loads(body)["items"] if isinstance(it, dict) and it.get("id") is not None}
+
+        now, before = ids(latest[1]), ids(previous[1])
+        if now != before:
+            expected[(*key, previous[0], latest[0], tuple(sorted(now - before)), tuple(sorted(before - now)))] += 1
+    got = Counter(
+        (*r[:5], pd.Timestamp(r[5]), pd.Timestamp(r[6]), tuple(r[7]), tuple(r[8]))
+        for r in crawl.crawl_refetch_changes(spark, data_dir).collect()
+    )
+    assert got == Counter({(*k[:5], pd.Timestamp(k[5]), pd.Timestamp(k[6]), *k[7:]): n for k, n in expected.items()})
+
+
+def test_refetch_changes_on_made_up_pages(spark):
+    # Made-up stored search responses: page 0 is refetched with other ids,
+    # page 1 with the same ids, page 2 only once; failed fetches never count.
+    def body(*ids):
+        return json.dumps({"items": [{"id": i} for i in ids]})
+
+    t = [dt.datetime(2024, 3, 1, h) for h in range(6)]
+    rows = [
+        ("c", "java", "1", "s", 0, 200, t[0], body("a", "b")),
+        ("c", "java", "1", "s", 0, 200, t[2], body("b", "c", "d")),
+        ("c", "java", "1", "s", 0, 500, t[4], "error"),
+        ("c", "java", "1", "s", 0, 200, t[1], body("x")),
+        ("c", "java", "1", "s", 1, 200, t[0], body("p", "q")),
+        ("c", "java", "1", "s", 1, 200, t[3], body("q", "p")),
+        ("c", "java", "1", "s", 2, 200, t[5], body("z")),
+    ]
+    responses = spark.createDataFrame(
+        rows,
+        "crawl_id string, keyword string, region_id string, specialization_id string, page int, "
+        "status int, fetched_at timestamp_ntz, body string",
+    )
+    got = [tuple(r) for r in crawl.refetch_changes(responses).collect()]
+    assert got == [("c", "java", "1", "s", 0, t[1], t[2], ["b", "c", "d"], ["x"])]

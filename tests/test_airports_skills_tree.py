@@ -210,3 +210,12 @@ def test_table_inventory(spark, sf001):
     assert part[-1]["column_name"] == "type" and part[-1]["is_partition"]
     assert not any(r["is_partition"] for r in part[:-1] + plain)
     assert all(r["data_type"] == ("bigint" if r["column_name"] == "id" else "string") for r in rows)
+
+
+def test_airport_partition_counts(spark, data_dir):
+    got = airports.airport_partition_counts(spark, data_dir).collect()
+    initial = {r["type"]: r["airports"] for r in airports.airport_distinct_types(spark, data_dir).collect()}
+    loaded = Counter(r["type"] for r in airports.airport_incremental_load(spark, data_dir).select("type").collect())
+    assert {r["type"]: r["rows"] for r in got if r["load"] == "initial"} == initial
+    assert {r["type"]: r["rows"] for r in got if r["load"] == "incremental"} == dict(loaded)
+    assert all(1 <= r["files"] <= r["rows"] for r in got)

@@ -129,3 +129,33 @@ SELECT m.id, coalesce(h.attempts, 0) AS attempts, h.status AS last_status
 FROM missing m
 LEFT JOIN (SELECT * FROM history WHERE rn = 1) h ON h.id = m.id
 """
+
+DETAIL_FETCH_DELAY_SQL = f"""
+WITH seen AS (
+  SELECT crawl_id, it->>'id' AS id, min(fetched_at) AS seen_at
+  FROM (
+    SELECT crawl_id, fetched_at, unnest(from_json(json_extract(body, '$.items'), '["JSON"]')) AS it
+    FROM (SELECT * FROM search_responses
+          WHERE status = 200 AND {_usable("json_type(body, '$.items') = 'ARRAY'")}))
+  WHERE it->>'id' IS NOT NULL
+  GROUP BY crawl_id, it->>'id'
+),
+fetched AS (
+  SELECT id, fetched_at AS detail_at
+  FROM detail_responses
+  WHERE status = 200 AND {_usable("true")}
+),
+firsts AS (
+  SELECT s.crawl_id, s.id, s.seen_at, min(f.detail_at) AS detail_at
+  FROM seen s LEFT JOIN fetched f ON f.id = s.id AND f.detail_at >= s.seen_at
+  GROUP BY s.crawl_id, s.id, s.seen_at
+),
+delays AS (
+  SELECT *, CAST(epoch_us(detail_at) - epoch_us(seen_at) AS DOUBLE) / 1e6 AS delay_sec FROM firsts
+)
+SELECT crawl_id, count(*) AS vacancies, count(detail_at) AS with_detail,
+       avg(delay_sec) AS mean_delay_sec, median(delay_sec) AS median_delay_sec,
+       max(delay_sec) AS max_delay_sec
+FROM delays
+GROUP BY crawl_id
+"""

@@ -62,3 +62,15 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.col("__q")[1].alias("median"),
         F.col("__q")[2].alias("q3"),
     )
+
+
+def salary_by_skill_and_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and exact median net salary per key skill within each stated grade.
+
+    The rows are those of the stated-grade report (outlier rules applied), so
+    a skill's figures compare with its grade's overall ones.  A vacancy row
+    counts once for each distinct skill its detail lists.
+    """
+    rows = grading.stated_rows(analysis_table(spark, data_dir)).select("id", "grade", "avg_salary")
+    per_pair = rows.join(vacancy_skills(vacancy_details(spark, data_dir)), "id")
+    return mean_median(per_pair, ["skill", "grade"], "avg_salary").withColumnRenamed("n", "rows")

@@ -31,3 +31,19 @@ SELECT skill, count(*) AS rows, avg(avg_salary) AS mean_salary, median(avg_salar
 FROM rows
 GROUP BY skill
 """
+
+SALARY_BY_SKILL_AND_GRADE_SQL = f"""
+WITH {INGEST_CTES},
+skills AS (
+  SELECT DISTINCT id, lower(regexp_replace(s, '^\\s+|\\s+$', '', 'g')) AS skill
+  FROM (SELECT id, unnest(key_skills) AS s FROM details)
+),
+rows AS (
+  SELECT k.skill, s.grade, s.avg_salary
+  FROM stated s JOIN skills k ON k.id = s.id
+  WHERE k.skill IS NOT NULL AND k.skill <> ''
+)
+SELECT skill, grade, count(*) AS rows, avg(avg_salary) AS mean_salary, median(avg_salary) AS median_salary
+FROM rows
+GROUP BY skill, grade
+"""

@@ -297,3 +297,44 @@ def test_refetch_changes_on_made_up_pages(spark):
     )
     got = [tuple(r) for r in crawl.refetch_changes(responses).collect()]
     assert got == [("c", "java", "1", "s", 0, t[1], t[2], ["b", "c", "d"], ["x"])]
+
+
+def test_detail_delays_on_made_up_fetches(spark):
+    # Made-up search pages and detail fetches.  Crawl c1 lists "a" twice and
+    # "b" once; crawl c2 lists "a" again later.  "a" has a successful detail
+    # before c2's listing and one after it; "b" only failed or broken fetches;
+    # "c" is never fetched; a truncated page never counts as a listing.
+    def body(*ids):
+        return json.dumps({"items": [{"id": i} for i in ids]})
+
+    t = [dt.datetime(2024, 3, 1) + dt.timedelta(minutes=30 * k) for k in range(10)]
+    pages = spark.createDataFrame(
+        [
+            ("c1", "java", "1", "s", 0, 200, t[1], body("a", "b")),
+            ("c1", "java", "1", "s", 0, 200, t[0], body("a")),
+            ("c1", "java", "1", "s", 1, 200, t[0], '{"items": [{"id": "c"'),
+            ("c1", "java", "1", "s", 1, 503, t[0], ""),
+            ("c2", "java", "1", "s", 0, 200, t[5], body("a", "c")),
+        ],
+        "crawl_id string, keyword string, region_id string, specialization_id string, page int, "
+        "status int, fetched_at timestamp_ntz, body string",
+    )
+    details = spark.createDataFrame(
+        [
+            ("a", 429, t[1], ""),
+            ("a", 200, t[3], json.dumps({"id": "a", "name": "x"})),
+            ("a", 200, t[3], json.dumps({"id": "a", "name": "x"})),
+            ("a", 200, t[8], json.dumps({"id": "a", "name": "y"})),
+            ("b", 500, t[2], ""),
+            ("b", 200, t[4], '{"id": "b", "na'),
+        ],
+        "id string, status int, fetched_at timestamp_ntz, body string",
+    )
+    got = {(r["crawl_id"], r["id"]): (r["seen_at"], r["detail_at"], r["delay_sec"])
+           for r in crawl.detail_delays(pages, details).collect()}
+    assert got == {
+        ("c1", "a"): (t[0], t[3], 3 * 1800.0),
+        ("c1", "b"): (t[1], None, None),
+        ("c2", "a"): (t[5], t[8], 3 * 1800.0),
+        ("c2", "c"): (t[5], None, None),
+    }

@@ -186,6 +186,16 @@ def raw_grade_kruskal_wallis(spark: SparkSession, data_dir: str) -> DataFrame:
     return kruskal_wallis(rows, "raw_grade", "avg_salary", MAPPED_RAW_LABELS)
 
 
+def salary_by_region_and_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and exact median net salary per searched region and stated grade.
+
+    The rows are those of the stated-grade report, so each region's grades
+    compare with the country-wide ones; a NULL region forms its own group.
+    """
+    rows = grading.stated_rows(analysis_table(spark, data_dir))
+    return mean_median(rows, ["region", "grade"], "avg_salary").withColumnRenamed("n", "rows")
+
+
 def salary_box_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of net salary per stated grade."""
     rows = grading.stated_rows(analysis_table(spark, data_dir))

@@ -139,6 +139,13 @@ FROM stated GROUP BY grade
 """
 )
 
+SALARY_BY_REGION_AND_GRADE_SQL = _with(
+    """
+SELECT region, grade, count(*) AS rows, avg(avg_salary) AS mean_salary, median(avg_salary) AS median_salary
+FROM stated GROUP BY region, grade
+"""
+)
+
 OUTLIER_AUDIT_SQL = _with(
     """
 SELECT rule, id, name, raw_grade, avg_salary FROM tagged WHERE rule <> ''

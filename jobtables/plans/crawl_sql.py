@@ -159,3 +159,17 @@ SELECT crawl_id, count(*) AS vacancies, count(detail_at) AS with_detail,
 FROM delays
 GROUP BY crawl_id
 """
+
+CRAWL_PAGE_REPEATS_SQL = f"""
+WITH per_page AS (
+  SELECT crawl_id, keyword, region_id, specialization_id, page, count(*) AS requests,
+         max(CAST(status = 200 AND {_usable("json_type(body, '$.items') = 'ARRAY'")} AS INTEGER)) AS usable
+  FROM search_responses
+  GROUP BY crawl_id, keyword, region_id, specialization_id, page
+)
+SELECT crawl_id, CAST(sum(requests) AS BIGINT) AS requests, count(*) AS pages,
+       CAST(sum(usable) AS BIGINT) AS usable_pages, count(*) FILTER (WHERE requests > 1) AS repeated_pages,
+       CAST(sum(requests) - count(*) AS BIGINT) AS extra_requests
+FROM per_page
+GROUP BY crawl_id
+"""

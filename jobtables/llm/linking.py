@@ -27,7 +27,8 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     copies is such a hub, as it shares more keys with the copies than they do
     with each other.
     """
-    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    # written first, so that the join can split the rows of a very frequent key
+    sizes = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key-sizes")
     shared = stored(keys.join(sizes, "key"), "shared-keys")
     few = shared.where(F.col("size") <= ALL_PAIRS).select("key", "node")
     close = few.select("key", F.col("node").alias("a")).join(few.select("key", F.col("node").alias("b")), "key").where("a < b")

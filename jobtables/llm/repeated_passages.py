@@ -105,8 +105,10 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     keyed = docs.select(text_key().alias("key"), "text")
     schema = "anchor long, path long, site long, key long, start int, windows int"
     paths = stored(keyed.mapInArrow(_path_table, schema), "paths")
-    anchors = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high")).where("n > 1")
-    repeated = stored(paths.join(anchors.select("anchor", (F.col("low") != F.col("high")).alias("branches")), "anchor"), "repeated-anchors")
+    counts = paths.groupBy("anchor").agg(F.count("*").alias("n"), F.min("path").alias("low"), F.max("path").alias("high"))
+    # written first, so that the join can split the rows of a very frequent anchor
+    anchors = stored(counts.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")), "anchors")
+    repeated = stored(paths.join(anchors, "anchor"), "repeated-anchors")
     straight = repeated.where("not branches").select("key", "start", "windows")
 
     branching = repeated.where("branches")

@@ -19,10 +19,10 @@ from jobtables.functions.grades import NOT_DEFINED
 from jobtables.operators import grading
 from jobtables.operators.ranks import box_figures, kruskal_wallis
 from jobtables.operators.stats import column_profile, group_summary, histogram, mean_median
-from jobtables.session import fresh_dir, read_table
+from jobtables.session import fresh_dir, input_version, read_table
 from jobtables.sources import vacancies as vac
 
-_snapshots: dict[tuple[str, str], str] = {}
+_snapshots: dict[tuple, str] = {}
 _lock = threading.Lock()
 
 
@@ -86,9 +86,18 @@ def write_analysis_table(spark: SparkSession, data_dir: str, path: str | None =
     return path
 
 
+def analysis_version(spark: SparkSession, data_dir: str) -> tuple:
+    """What a saved result of the analysis table's inputs depends on."""
+    version = input_version(spark, data_dir, ["search_responses", "detail_responses", "specializations", "area_tree"])
+    return spark.sparkContext.applicationId, data_dir.rstrip("/"), version
+
+
 def analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis table read from this session's snapshot, written on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The analysis table read from this session's snapshot.
+
+    It is written on first use, and again once the stored responses changed.
+    """
+    key = analysis_version(spark, data_dir)
     with _lock:
         path = _snapshots.get(key)
         if path is None:

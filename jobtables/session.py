@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,6 +36,14 @@ def fresh_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
+def input_version(spark: SparkSession, data_dir: str, names: list[str]) -> int:
+    """A number that changes when files of the named input tables are added, removed or rewritten."""
+    paths = [table_path(data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    return found or 0
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Path of one stored input table inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"

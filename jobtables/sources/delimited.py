@@ -70,7 +70,7 @@ _INTEGER = r"^[+-]?[0-9]+$"
 
 def csv_field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside double quotes not counting."""
-    unquoted = F.regexp_replace(line, r'"(?:[^"]|"")*"', "")
+    unquoted = F.regexp_replace(line, r'"[^"]*+"', "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 

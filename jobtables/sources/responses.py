@@ -94,17 +94,26 @@ def parse_body(body: Column, schema: T.StructType) -> Column:
     return F.from_json(body, schema, _JSON_OPTIONS)
 
 
+def is_whole(parsed: Column) -> Column:
+    """True when the body was complete JSON.
+
+    A mistyped field also fills the corrupt-record field, so its text is then
+    read again without any types.
+    """
+    return parsed[CORRUPT].isNull() | F.get_json_object(parsed[CORRUPT], "$").isNotNull()
+
+
 def is_json_object(parsed: Column, schema: T.StructType) -> Column:
     """True when the parsed body was a JSON object.
 
-    A body that is not JSON leaves only the corrupt-record field set; an
-    object with a mistyped field keeps the fields that did parse.
+    A body that is not JSON, or cut off, is none; an object with a mistyped
+    field keeps the fields that did parse.
     """
     any_field = F.lit(False)
     for f in schema.fields:
         if f.name != CORRUPT:
             any_field = any_field | parsed[f.name].isNotNull()
-    return parsed.isNotNull() & (parsed[CORRUPT].isNull() | any_field)
+    return parsed.isNotNull() & (parsed[CORRUPT].isNull() | (any_field & is_whole(parsed)))
 
 
 def parsed_search(responses: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def parsed_search(responses: DataFrame) -> DataFrame:
     """
     j = parse_body(F.col("body"), SEARCH_BODY_SCHEMA)
     return with_column_once(responses, "j", j).withColumn(
-        "usable", (F.col("status") == 200) & F.col("j.items").isNotNull()
+        "usable", (F.col("status") == 200) & F.col("j.items").isNotNull() & is_whole(F.col("j"))
     )
 
 

@@ -6,10 +6,13 @@ does not give all pairs of its items: they are compared with a few central ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtables.llm.tables import stored
+from jobtables.llm.tables import key_filter, may_hold, shared_value, stored
 
 #: Keys with up to this many items give all their pairs.
 ALL_PAIRS = 12
@@ -29,7 +32,15 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
     """
     # written first, so that the join can split the rows of a very frequent key
     sizes = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key-sizes")
-    shared = stored(keys.join(sizes, "key"), "shared-keys")
+    # most keys belong to one node only, and need not be shuffled again
+    bits = shared_value(keys.sparkSession, key_filter(sizes, "key"))
+
+    def may_be_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bits.value, batch.column("key").to_numpy())))
+
+    pruned = keys.select("key", "node").mapInArrow(may_be_shared, "key long, node long")
+    shared = stored(pruned.join(sizes, "key"), "shared-keys")
     few = shared.where(F.col("size") <= ALL_PAIRS).select("key", "node")
     close = few.select("key", F.col("node").alias("a")).join(few.select("key", F.col("node").alias("b")), "key").where("a < b")
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))

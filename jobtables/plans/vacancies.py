@@ -205,6 +205,19 @@ def salary_by_region_and_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_median(rows, ["region", "grade"], "avg_salary").withColumnRenamed("n", "rows")
 
 
+def employer_salary_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, mean and exact median net salary per employer and stated grade, beside the grade's own median.
+
+    The rows are those of the stated-grade report; a NULL employer forms its own group.
+    """
+    rows = grading.stated_rows(analysis_table(spark, data_dir))
+    per_employer = mean_median(rows, ["employer_name", "grade"], "avg_salary").withColumnRenamed("n", "rows")
+    per_grade = mean_median(rows, ["grade"], "avg_salary").select("grade", F.col("median_salary").alias("grade_median"))
+    return per_employer.join(per_grade, "grade").select(
+        "employer_name", "grade", "rows", "mean_salary", "median_salary", "grade_median"
+    )
+
+
 def salary_box_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of net salary per stated grade."""
     rows = grading.stated_rows(analysis_table(spark, data_dir))

@@ -84,3 +84,23 @@ def test_a_label_held_by_one_row_does_not_stop_training(spark):
     table = spark.createDataFrame(rows, "id string, text string, grade string")
     _, report = train_text_tree(table, "id", "text", "grade", min_df=2.0, folds=2)
     assert report.n_train + report.n_test == len(rows)
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_employer_rows_add_up_to_the_grade_report(spark, request, which):
+    folder = request.getfixturevalue(which)
+    report = {r.grade: r for r in vacancies.salary_by_stated_grade(spark, folder).collect()}
+    found = vacancies.employer_salary_by_grade(spark, folder).collect()
+    assert len({(r.employer_name, r.grade) for r in found}) == len(found)
+    for grade, row in report.items():
+        own = [r for r in found if r.grade == grade]
+        assert sum(r["rows"] for r in own) == row.n and {r.grade_median for r in own} == {row.median_salary}
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_types_around_an_incremental_load(spark, request, which):
+    found = {r.stage: r for r in airports.airport_load_type_counts(spark, request.getfixturevalue(which)).collect()}
+    before, staged, after = found["before"], found["staged"], found["after"]
+    for name in ("rows", "null_types", "distinct_types"):
+        assert before[name] + staged[name] == after[name]
+    assert not set(before.types) & set(staged.types) and tuple(found["rerun"])[1:] == (0, 0, 0, [])

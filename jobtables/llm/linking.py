@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtables.llm.tables import key_filter, may_hold, shared_value, stored
@@ -20,8 +20,13 @@ ALL_PAIRS = 12
 HUBS = 6
 
 
-def candidate_pairs(keys: DataFrame) -> DataFrame:
-    """Pairs (a, b), a < b, of nodes to compare, from rows (key, node) without repeats.
+def candidate_pairs(keys: DataFrame, alike: str = "true", finer: Column | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of nodes to compare, from rows (key, node, ...) without repeats.
+
+    ``alike`` is a condition on the other columns of the two nodes, named ``a`` and
+    ``b``.  It is part of the joins, so pairs that fail it are never written.
+    ``finer`` gives an array of longer keys for the rows of a frequent key: nodes
+    that met there by chance part again, and hubs are left to nodes that are alike.
 
     Nodes that share a key of at most ``ALL_PAIRS`` nodes are all paired.  For a
     more frequent key, the nodes are dealt into ``HUBS`` parts; in each part the
@@ -39,20 +44,25 @@ def candidate_pairs(keys: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(may_hold(bits.value, batch.column("key").to_numpy())))
 
-    pruned = keys.select("key", "node").mapInArrow(may_be_shared, "key long, node long")
+    about = [c for c in keys.columns if c not in ("key", "node")]
+    pruned = keys.mapInArrow(may_be_shared, keys.schema)
     shared = stored(pruned.join(sizes, "key"), "shared-keys")
-    few = shared.where(F.col("size") <= ALL_PAIRS).select("key", "node")
-    close = few.select("key", F.col("node").alias("a")).join(few.select("key", F.col("node").alias("b")), "key").where("a < b")
+    few = shared.where(F.col("size") <= ALL_PAIRS).select("key", "node", *about)
+    close = few.alias("a").join(few.alias("b"), "key").where("a.node < b.node").where(alike)
+    ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
+    if finer is not None:
+        crowded = shared.where(F.col("size") > ALL_PAIRS).select(F.explode(finer).alias("key"), "node", *about)
+        return close.select(*ends).union(candidate_pairs(crowded, alike)).distinct()
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
-    many = shared.where(F.col("size") > ALL_PAIRS).select("key", "node")
+    many = shared.where(F.col("size") > ALL_PAIRS).select("key", "node", *about)
     hubs = (
         many.join(met, "node")
         .groupBy("key", F.pmod(F.xxhash64("node"), F.lit(HUBS)).alias("part"))
-        .agg(F.max(F.struct("met", "node")).alias("top"))
-        .select("key", F.col("top.node").alias("hub"))
+        .agg(F.max(F.struct("met", "node", *about)).alias("top"))
+        .select("key", "top.node", *(f"top.{c}" for c in about))
     )
-    spokes = many.join(hubs, "key").where("node != hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
-    return close.select("a", "b").union(spokes).distinct()
+    spokes = many.alias("a").join(hubs.alias("b"), "key").where("a.node != b.node").where(alike)
+    return close.select(*ends).union(spokes.select(*ends)).distinct()
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

@@ -1,32 +1,53 @@
 """Groups of similar items: candidate pairs from shared keys, and connected groups.
 
-Both steps stay linear in the number of rows.  A key that very many items share
-does not give all pairs of its items: they are compared with a few central ones.
+Items of a key that very many share are first compared with a few central ones.
+That joins most of a large group of copies.  Only items that are still in different
+groups then meet each other, so no link between two items of a key is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtables.llm.tables import key_filter, may_hold, shared_value, stored
 
 #: Keys with up to this many items give all their pairs.
 ALL_PAIRS = 12
-#: Items of a more frequent key are compared with this many central ones.
+#: Items of a more frequent key are first compared with this many central ones.
 HUBS = 6
 
 
-def candidate_pairs(keys: DataFrame, alike: str = "true", finer: Column | None = None) -> DataFrame:
-    """Pairs (a, b), a < b, of nodes to compare, from rows (key, node, ...) without repeats.
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows (key, node, ...) whose key occurs more than once, with its ``size``."""
+    # written first, so that the join can split the rows of a very frequent key
+    sizes = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key-sizes")
+    # most keys belong to one node only, and need not be shuffled again
+    bits = shared_value(keys.sparkSession, key_filter(sizes, "key"))
+
+    def may_be_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bits.value, batch.column("key").to_numpy())))
+
+    return stored(keys.mapInArrow(may_be_shared, keys.schema).join(sizes, "key"), "shared-keys")
+
+
+def _about(shared: DataFrame) -> list[str]:
+    return [c for c in shared.columns if c not in ("key", "node", "size")]
+
+
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
+
+
+def candidate_pairs(shared: DataFrame, alike: str = "true") -> DataFrame:
+    """Pairs (a, b), a < b, of nodes to compare first, from the rows of ``shared_keys``.
 
     ``alike`` is a condition on the other columns of the two nodes, named ``a`` and
     ``b``.  It is part of the joins, so pairs that fail it are never written.
-    ``finer`` gives an array of longer keys for the rows of a frequent key: nodes
-    that met there by chance part again, and hubs are left to nodes that are alike.
 
     Nodes that share a key of at most ``ALL_PAIRS`` nodes are all paired.  For a
     more frequent key, the nodes are dealt into ``HUBS`` parts; in each part the
@@ -35,24 +56,9 @@ def candidate_pairs(keys: DataFrame, alike: str = "true", finer: Column | None =
     copies is such a hub, as it shares more keys with the copies than they do
     with each other.
     """
-    # written first, so that the join can split the rows of a very frequent key
-    sizes = stored(keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key-sizes")
-    # most keys belong to one node only, and need not be shuffled again
-    bits = shared_value(keys.sparkSession, key_filter(sizes, "key"))
-
-    def may_be_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(bits.value, batch.column("key").to_numpy())))
-
-    about = [c for c in keys.columns if c not in ("key", "node")]
-    pruned = keys.mapInArrow(may_be_shared, keys.schema)
-    shared = stored(pruned.join(sizes, "key"), "shared-keys")
+    about = _about(shared)
     few = shared.where(F.col("size") <= ALL_PAIRS).select("key", "node", *about)
     close = few.alias("a").join(few.alias("b"), "key").where("a.node < b.node").where(alike)
-    ends = F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")
-    if finer is not None:
-        crowded = shared.where(F.col("size") > ALL_PAIRS).select(F.explode(finer).alias("key"), "node", *about)
-        return close.select(*ends).union(candidate_pairs(crowded, alike)).distinct()
     met = shared.groupBy("node").agg(F.sum("size").alias("met"))
     many = shared.where(F.col("size") > ALL_PAIRS).select("key", "node", *about)
     hubs = (
@@ -62,7 +68,38 @@ def candidate_pairs(keys: DataFrame, alike: str = "true", finer: Column | None =
         .select("key", "top.node", *(f"top.{c}" for c in about))
     )
     spokes = many.alias("a").join(hubs.alias("b"), "key").where("a.node != b.node").where(alike)
-    return close.select(*ends).union(spokes.select(*ends)).distinct()
+    return _ends(close).union(_ends(spokes)).distinct()
+
+
+def open_pairs(shared: DataFrame, groups: DataFrame, alike: str = "true") -> DataFrame:
+    """Pairs (a, b) under frequent keys whose nodes are in different groups so far.
+
+    The nodes of a key's largest group need not meet each other, so one very large
+    group costs no more than its size times the number of nodes outside it.
+    """
+    about = _about(shared)
+    many = shared.where(F.col("size") > ALL_PAIRS).join(groups, "node", "left")
+    many = stored(many.select("key", "node", F.coalesce("component", "node").alias("component"), *about), "frequent-keys")
+    parts = many.groupBy("key", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+    rows = many.join(largest, "key").select(*many.columns, (F.col("component") == F.col("top.component")).alias("central"))
+    rows = stored(rows, "open-keys")
+    met = rows.where("not central").alias("a").join(rows.alias("b"), "key")
+    apart = met.where("a.component != b.component and (b.central or a.node < b.node)").where(alike)
+    return _ends(apart).distinct()
+
+
+def linked_groups(keys: DataFrame, confirm: Callable[[DataFrame], DataFrame], alike: str = "true") -> DataFrame:
+    """(node, component) of all nodes that links connect, from rows (key, node, ...).
+
+    Two nodes are linked if they share a key, are ``alike`` and ``confirm`` keeps
+    their pair; it takes and returns pairs (a, b).  Repeated rows do not matter.
+    """
+    shared = shared_keys(keys)
+    links = stored(confirm(candidate_pairs(shared, alike)).select("a", "b"), "first-links")
+    groups = connected_groups(links)
+    more = stored(confirm(open_pairs(shared, groups, alike)).select("a", "b"), "more-links")
+    return groups if more.isEmpty() else connected_groups(links.union(more))
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

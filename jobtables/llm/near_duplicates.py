@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtables.llm.linking import candidate_pairs, connected_groups
+from jobtables.llm.linking import candidate_pairs, connected_groups, shared_keys
 from jobtables.llm.tables import key_filter, may_hold, shared_value, stored, text_key
 from jobtables.llm.words import PLAIN, Words, mix, salted, shingles, signed, text_blocks, words_of
 from jobtables.session import read_table
@@ -153,7 +153,7 @@ def similar_texts(docs: DataFrame, bands: DataFrame) -> DataFrame:
     """Links (a, b, similarity) between texts whose shingle sets reach ``SIMILARITY``."""
     spark = docs.sparkSession
     keys = bands.select("node", F.explode("bands").alias("key")).distinct()
-    pairs = stored(candidate_pairs(keys), "near-pairs")
+    pairs = stored(candidate_pairs(shared_keys(keys)), "near-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = shared_value(spark, key_filter(nodes, "node"))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtables.llm.linking import candidate_pairs, connected_groups, shared_keys
+from jobtables.llm.linking import linked_groups
 from jobtables.llm.tables import key_filter, may_hold, shared_value, stored, text_key
 from jobtables.llm.words import PLAIN, Words, mix, salted, shingles, signed, text_blocks, words_of
 from jobtables.session import read_table
@@ -149,11 +149,10 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(values, pa.float64())], ["a", "b", "similarity"])
 
 
-def similar_texts(docs: DataFrame, bands: DataFrame) -> DataFrame:
-    """Links (a, b, similarity) between texts whose shingle sets reach ``SIMILARITY``."""
+def similar_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of texts whose shingle sets reach ``SIMILARITY``, with their ``similarity``."""
     spark = docs.sparkSession
-    keys = bands.select("node", F.explode("bands").alias("key")).distinct()
-    pairs = stored(candidate_pairs(shared_keys(keys)), "near-pairs")
+    pairs = stored(pairs, "near-pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = shared_value(spark, key_filter(nodes, "node"))
 
@@ -188,7 +187,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     a pair at 0.8 shares a key with a probability of 99.7 %, one at 0.9 nearly always.
     """
     bands = stored(docs.select(text_key().alias("node"), "doc_id", "text").mapInArrow(_band_table, "node long, doc_id long, bands array<long>"), "signatures")
-    groups = connected_groups(similar_texts(docs, bands))
+    keys = bands.select("node", F.explode("bands").alias("key")).distinct()
+    groups = linked_groups(keys, lambda pairs: similar_texts(docs, pairs))
     members = stored(
         bands.select("node", "doc_id").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component")),
         "class-members",

@@ -6,7 +6,8 @@ places them, by hashes that depend on the shingle alone.  A document takes the
 darts that fall inside its shingles' weights, in order of rank, until every
 coordinate has one, and keeps the earliest dart per coordinate.  Two documents
 agree in a coordinate with the probability of their weighted Jaccard similarity.
-The weight of a shingle is how often it occurs.
+Every different shingle of a document has the same weight, however often it
+occurs, so this is the similarity of the shingle sets by which links are defined.
 """
 
 from __future__ import annotations
@@ -102,12 +103,21 @@ def band_keys(found: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mix(keys + np.arange(bands, dtype=_U))
 
 
+def _different(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles sorted by text and hash, each once per text."""
+    order = np.lexsort((shingle, text))
+    text, shingle = text[order], shingle[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
+    return text[new], shingle[new]
+
+
 def _band_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         node, ids = batch.column("node"), batch.column("doc_id")
         for row, end, data, offsets in text_blocks(batch.column("text")):
             words = words_of(data, offsets, PLAIN)
-            text, shingle = shingles(words, SHINGLE_WORDS)
+            text, shingle = _different(*shingles(words, SHINGLE_WORDS))
             n = end - row
             keys = band_keys(signatures(text, shingle, n, BANDS * ROWS), BANDS, ROWS)
             has_words = np.diff(words.first) > 0
@@ -120,12 +130,7 @@ def _band_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def distinct_shingles(words: Words) -> list[bytes]:
     """Sorted distinct shingle hashes of every text, as bytes."""
-    text, shingle = shingles(words, SHINGLE_WORDS)
-    order = np.lexsort((shingle, text))
-    text, shingle = text[order], shingle[order]
-    new = np.ones(len(text), bool)
-    new[1:] = (text[1:] != text[:-1]) | (shingle[1:] != shingle[:-1])
-    text, shingle = text[new], shingle[new]
+    text, shingle = _different(*shingles(words, SHINGLE_WORDS))
     cuts = np.searchsorted(text, np.arange(len(words.first)))
     return [shingle[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 

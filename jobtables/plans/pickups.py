@@ -98,8 +98,7 @@ def _to_second(df: DataFrame) -> DataFrame:
 
 
 def _format_copy(spark: SparkSession, rows: DataFrame, fmt: str, path: str) -> DataFrame:
-    """Overwrite one format's copy twice, read it back and count it (one result row)."""
-    fm.write_format(rows, fmt, path, mode="overwrite")
+    """Write one format's copy, read it back and count it (one result row)."""
     fm.write_format(rows, fmt, path, mode="overwrite")
     back = fm.read_format(spark, fmt, path, dl.PICKUP_SCHEMA)
     same = fm.same_multiset(_to_second(rows), _to_second(back))
@@ -110,8 +109,7 @@ def _format_copy(spark: SparkSession, rows: DataFrame, fmt: str, path: str) -> D
 def pickup_format_copies(spark: SparkSession, data_dir: str, parallelism: int = len(fm.FORMATS)) -> DataFrame:
     """Copy the pickup table into every format by overwrite, read each back, reconcile counts.
 
-    Each copy is overwritten twice and read back from storage.  The typed
-    input is materialised once as a checkpoint so all five copies and the
+    The typed input is materialised once as a checkpoint so all five copies and the
     comparisons start from the same rows without re-parsing the text.  The
     five copies are independent jobs, submitted side by side from a thread
     pool so that one format's short stages do not leave the cluster idle.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from jobtables.functions.grades import NOT_DEFINED
 from jobtables.operators import grading
 from jobtables.operators.ranks import box_figures, kruskal_wallis
+from jobtables.operators.snapshots import current, publish
 from jobtables.operators.stats import column_profile, group_summary, histogram, mean_median
 from jobtables.session import fresh_dir, input_version, read_table
 from jobtables.sources import vacancies as vac
@@ -76,14 +77,12 @@ def build_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_analysis_table(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Write the analysis table as a Parquet snapshot, replacing any earlier one whole.
+    """Write the analysis table as the current version at ``path`` and return the version's folder.
 
-    Spark's file commit protocol only publishes the files of a finished job,
-    so readers never see a partial snapshot.
+    Readers keep the earlier version until the new one is complete
+    (:mod:`jobtables.operators.snapshots`).
     """
-    path = path or fresh_dir(spark, "vacancies")
-    build_analysis_table(spark, data_dir).write.mode("overwrite").parquet(path)
-    return path
+    return publish(build_analysis_table(spark, data_dir), path or fresh_dir(spark, "vacancies"))
 
 
 def analysis_version(spark: SparkSession, data_dir: str) -> tuple:
@@ -112,11 +111,10 @@ def vacancy_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vacancy_snapshot_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the analysis table twice to one snapshot folder and resume from it."""
+    """Write the analysis table as a snapshot and resume from it."""
     path = fresh_dir(spark, "vacancy-snapshot")
     write_analysis_table(spark, data_dir, path)
-    write_analysis_table(spark, data_dir, path)
-    return spark.read.parquet(path).select(*vac.ANALYSIS_COLUMNS)
+    return current(spark, path).select(*vac.ANALYSIS_COLUMNS)
 
 
 # ------------------------------------------------------------------ grading

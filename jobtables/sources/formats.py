@@ -2,8 +2,7 @@
 
 Text is comma-separated with a header; times use an explicit format on both
 sides so no precision is lost.  SequenceFile has no DataFrame source, so rows
-are encoded as CSV text values and go through the Hadoop SequenceFile output
-format of the RDD API.  Avro is addressed by its data source class name.
+are encoded as CSV text values and go through the RDD API.  Avro is addressed by its data source class name.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobtables.operators.snapshots import record, recorded
+
 FORMATS = ["text", "sequencefile", "parquet", "orc", "avro"]
 AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -74,45 +75,25 @@ def _csv_value(df: DataFrame) -> DataFrame:
     return df.select(F.to_csv(F.struct(*[F.col(c) for c in df.columns]), opts).alias("value"))
 
 
-def _generations(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    done = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("generation=") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-        ):
-            done.append(name)
-    return sorted(done)
-
-
 def _write_sequencefile(df: DataFrame, path: str, mode: str) -> None:
-    """Write a new generation folder; readers see only the newest complete one.
+    """Write a new folder below ``path`` and note it once it is complete.
 
-    The Hadoop output format refuses existing folders, so an overwrite adds
-    a generation instead of deleting files, and a failed write never hides
-    the previous complete generation.
+    This format never writes into a folder that exists, so an overwrite adds one,
+    and a failed write leaves the earlier copy readable.
     """
     spark = df.sparkSession
-    existing = _generations(spark, path)
-    if existing and mode == "error":
+    if mode == "error" and recorded(spark, path):
         raise FileExistsError(path)
-    gen = f"generation={time.time_ns():020d}"
-    values = _csv_value(df).rdd.map(lambda r: (None, r[0]))
-    values.saveAsSequenceFile(f"{path}/{gen}")
+    number = time.time_ns()
+    _csv_value(df).rdd.map(lambda r: (None, r[0])).saveAsSequenceFile(f"{path}/copy-{number}")
+    record(spark, path, number, f"copy-{number}")
 
 
 def _read_sequencefile(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    gens = _generations(spark, path)
-    if not gens:
+    copies = recorded(spark, path)
+    if not copies:
         raise FileNotFoundError(path)
-    rdd = spark.sparkContext.sequenceFile(
-        f"{path}/{gens[-1]}", "org.apache.hadoop.io.NullWritable", "org.apache.hadoop.io.Text"
-    ).map(lambda kv: (kv[1],))
+    rdd = spark.sparkContext.sequenceFile(f"{path}/{copies[-1].name}").map(lambda kv: (kv[1],))
     text = spark.createDataFrame(rdd, "value string")
     opts = {"nullValue": "\\N", "timestampNTZFormat": TIME_FORMAT, "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     return text.select(F.from_csv("value", ddl(schema), opts).alias("r")).select("r.*")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobtables.operators.snapshots import current, publish
 from jobtables.sources import delimited as dl
 from jobtables.sources import vacancies as vac
 from jobtables.sources.responses import PAGE_KEY, parsed_details, parsed_search
@@ -24,7 +25,8 @@ def run_pickup_base_counts(spark: SparkSession, folder: str, checkpoint: str, ou
     """Maintain rows and located rows per dispatching base over the pickup files in ``folder``.
 
     A stateful streaming aggregation keeps one running count per base in the
-    state store; every run rewrites the small result table in ``output``.
+    state store; every batch publishes the small result table in ``output`` anew,
+    and readers keep the earlier one until then.
     Nothing is dropped for lateness: the counts have no event-time window.
     """
     raw = (
@@ -38,13 +40,14 @@ def run_pickup_base_counts(spark: SparkSession, folder: str, checkpoint: str, ou
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        publish(batch, output)
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def pickup_base_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    """The counts that the last completed batch left."""
+    return current(spark, output)
 
 
 # ----------------------------------------------------------- search responses

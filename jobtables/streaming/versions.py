@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtables.operators.snapshots import record, recorded
+
 _BATCH, _SNAPSHOT = "batch=", "snapshot="
 
 
@@ -28,24 +30,14 @@ def batch_writer(path: str, keys: list[str], order: str, payload: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy(*keys).agg(F.max(F.struct(order, *payload)).alias("__v"))
         latest.select(*keys, "__v.*").write.mode("overwrite").parquet(f"{path}/{_BATCH}{batch_id}")
+        record(batch.sparkSession, path, batch_id, f"{_BATCH}{batch_id}")
 
     return write
 
 
 def _complete_folders(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """Folders ``<prefix><n>`` directly below ``path`` holding a finished write, by ``n``."""
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return {}
-    found = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found[int(name[len(prefix):])] = status.getPath().toString()
-    return found
+    """Folders ``<prefix><n>`` below ``path`` whose write is finished, by ``n``."""
+    return {r.number: f"{path}/{r.name}" for r in recorded(spark, path) if r.name.startswith(prefix)}
 
 
 def _live_folders(spark: SparkSession, path: str) -> tuple[list[str], list[int]]:
@@ -81,6 +73,7 @@ def compact(spark: SparkSession, path: str, keys: list[str], order: str, payload
         return None
     target = f"{path.rstrip('/')}/{_SNAPSHOT}{newer[-1]}"
     _latest(spark.read.schema(schema).parquet(*folders), keys, order, payload).write.mode("overwrite").parquet(target)
+    record(spark, path, newer[-1], f"{_SNAPSHOT}{newer[-1]}")
     return target
 
 

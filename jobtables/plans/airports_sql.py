@@ -126,3 +126,27 @@ SELECT * FROM (VALUES
   {_inventory_rows()}
 ) AS t(table_name, column_name, data_type, is_partition, ordinal)
 """
+
+_FEED_TEXTS = ", ".join(f"nullif({c}, '') AS {c}" for c in AIRPORT_COLUMNS if c != "id")
+_VALUES = [c for c in AIRPORT_COLUMNS if c != "ident"]
+
+AIRPORT_FEED_MERGE_SQL = _with(f""",
+feed AS (
+  SELECT DISTINCT CAST(NULL AS BIGINT) AS id, {_FEED_TEXTS}
+  FROM (
+    SELECT *, trim(string_split(coordinates, ',')[1]) AS latitude_deg,
+           CASE WHEN contains(coordinates, ',') THEN trim(coordinates[strpos(coordinates, ',') + 1:]) END AS longitude_deg,
+           NULL AS scheduled_service, NULL AS home_link, NULL AS wikipedia_link, NULL AS keywords
+    FROM airport_feed)
+),
+held AS (SELECT ident, count(DISTINCT airports::VARCHAR) AS n FROM (SELECT {", ".join(AIRPORT_COLUMNS)} FROM airports) airports GROUP BY ident),
+clear AS (
+  SELECT f.* FROM feed f LEFT JOIN held h ON h.ident = f.ident
+  WHERE f.ident IN (SELECT ident FROM feed WHERE ident IS NOT NULL GROUP BY ident HAVING count(*) = 1) AND coalesce(h.n, 1) = 1
+)
+SELECT a.id, a.ident, {", ".join(f"coalesce(c.{v}, a.{v}) AS {v}" for v in _VALUES[1:])},
+       CASE WHEN {" OR ".join(f"c.{v} IS DISTINCT FROM a.{v} AND c.{v} IS NOT NULL" for v in _VALUES)} THEN 'updated' ELSE 'kept' END AS action
+FROM airports a LEFT JOIN clear c ON c.ident = a.ident
+UNION ALL
+SELECT {", ".join(AIRPORT_COLUMNS)}, 'added' FROM clear WHERE ident NOT IN (SELECT ident FROM airports WHERE ident IS NOT NULL)
+""")

@@ -13,7 +13,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtables.session import fresh_dir, read_table
+from jobtables.operators import tables as tb
+from jobtables.operators.joins import join_null_safe
+from jobtables.session import fresh_dir, fresh_name, read_table
 from jobtables.sources import delimited as dl
 from jobtables.sources import formats as fm
 
@@ -30,6 +32,44 @@ def pickup_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.select(*dl.PICKUP_COLUMNS, F.col("pickup_date").cast("date").alias("pickup_day"))
+
+
+def create_pickup_day_table(spark: SparkSession, table: str, location: str) -> None:
+    """An empty pickup table partitioned by day."""
+    empty = _with_day(spark.createDataFrame([], dl.PICKUP_SCHEMA))
+    tb.create_partitioned_table(spark, table, empty, ["pickup_day"], location)
+
+
+def load_all_pickups(spark: SparkSession, table: str, rows: DataFrame, location: str) -> None:
+    """Full load: ``rows``, written to the unused folder ``location``, replace all that the table holds."""
+    tb.replace_rows(spark, table, _with_day(rows), location)
+
+
+def load_late_pickups(spark: SparkSession, table: str, arrived: DataFrame, rows: DataFrame) -> None:
+    """Late load: every day with rows in ``arrived`` is replaced by all that ``rows`` hold for it.
+
+    ``rows`` are those of all files, the late ones included, so a repeated load ends in
+    the same table.  A missing day is a day of its own.  Other days keep their files.
+    """
+    days = _with_day(arrived).select("pickup_day").distinct()
+    tb.replace_partitions(spark, table, join_null_safe(_with_day(rows), days, ["pickup_day"], "left_semi"))
+
+
+def pickup_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup table by day after a full load of all files but the last, and a late load of that one."""
+    rows, _ = dl.parse_pickup_lines(read_table(spark, data_dir, "pickup_lines"))
+    last = read_table(spark, data_dir, "pickup_lines").agg(F.max("file_name")).first()[0]
+    db = fresh_name("pickups")
+    tb.create_database(spark, db, fresh_dir(spark, f"{db}-db"))
+    table = f"`{db}`.pickups_by_day"
+    create_pickup_day_table(spark, table, fresh_dir(spark, "pickups-by-day"))
+    load_all_pickups(spark, table, rows.where(F.col("file_name") != F.lit(last)), fresh_dir(spark, "pickups-by-day"))
+    load_late_pickups(spark, table, rows.where(F.col("file_name") == F.lit(last)), rows)
+    return spark.table(table)
+
+
 def scan_counts(rows: DataFrame) -> DataFrame:
     """One row: rows, non-NULL locations, exact distinct bases and locations."""
     return rows.agg(

@@ -34,6 +34,11 @@ WITH {_PICKUP_ROWS_CTES}
 SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid FROM pickups
 """
 
+PICKUP_DAY_TABLE_SQL = f"""
+WITH {_PICKUP_ROWS_CTES}
+SELECT dispatching_base_num, pickup_date, affiliated_base_num, locationid, CAST(pickup_date AS DATE) AS pickup_day FROM pickups
+"""
+
 PICKUP_COUNTS_SQL = f"""
 WITH {_PICKUP_ROWS_CTES}
 SELECT count(*) AS rows,

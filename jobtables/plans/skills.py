@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtables.operators import grading
 from jobtables.operators.stats import mean_median
+from jobtables.operators.tables import stage_snapshot
 from jobtables.plans.vacancies import analysis_table, vacancy_details
 
 
@@ -28,6 +29,35 @@ def skill_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skill_pair_counts(details: DataFrame) -> DataFrame:
+    """How many vacancies list each two skills together, and how much more often than chance.
+
+    Each vacancy gives its pairs as a stream of rows, which tasks combine before the
+    shuffle.  The key is the pair, so the pairs of a very common skill are spread over
+    all tasks.  No pair is left out for being rare.
+    """
+    skills = details.select("id", F.array_sort(normalised_skills(F.col("key_skills"))).alias("skills")).where(F.size("skills") > 0)
+    skills = stage_snapshot(skills)  # read again for the pairs and for the number of vacancies
+    total = skills.count()
+    counts = skills.select(F.explode("skills").alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("n"))
+    first = skills.select("skills", F.posexplode("skills").alias("at", "skill_a"))
+    pairs = first.select("skill_a", F.explode(F.slice("skills", F.col("at") + 2, F.size("skills"))).alias("skill_b"))
+    together = pairs.groupBy("skill_a", "skill_b").agg(F.count(F.lit(1)).alias("vacancies"))
+    known = (
+        together.join(counts.select(F.col("skill").alias("skill_a"), F.col("n").alias("vacancies_a")), "skill_a")
+        .join(counts.select(F.col("skill").alias("skill_b"), F.col("n").alias("vacancies_b")), "skill_b")
+    )
+    expected = F.col("vacancies_a").cast("double") * F.col("vacancies_b")
+    return known.select(
+        "skill_a", "skill_b", "vacancies", "vacancies_a", "vacancies_b", (F.col("vacancies") * F.lit(float(total)) / expected).alias("lift")
+    )
+
+
+def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which key skills employers ask for together."""
+    return skill_pair_counts(vacancy_details(spark, data_dir))
+
+
 def skill_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean and exact median net salary of vacancy rows per key skill."""
     rows = analysis_table(spark, data_dir).where(F.col("avg_salary").isNotNull()).select("id", "avg_salary")

@@ -51,6 +51,11 @@ def vacancy_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return vac.latest_details(read_table(spark, data_dir, "detail_responses"))
 
 
+def vacancy_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a vacancy's detail with the time it held, to see what employers edit after publishing."""
+    return vac.detail_versions(read_table(spark, data_dir, "detail_responses"))
+
+
 def country_regions(spark: SparkSession, data_dir: str, country: str = vac.DEFAULT_COUNTRY) -> DataFrame:
     """Direct child regions of one named country in the stored area tree."""
     return vac.country_regions(read_table(spark, data_dir, "area_tree"), country)

@@ -130,6 +130,32 @@ SEARCH_PAGE_ITEMS_SQL = _with("SELECT * FROM items")
 
 VACANCY_DETAILS_SQL = _with("SELECT * FROM details")
 
+VACANCY_DETAIL_HISTORY_SQL = """
+WITH fetched AS (
+  SELECT id, fetched_at, max(body) AS body
+  FROM detail_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+  GROUP BY id, fetched_at
+),
+fields AS (
+  SELECT id, fetched_at, body->>'description' AS description,
+         body->'experience'->>'id' AS experience_id, body->'experience'->>'name' AS experience_name,
+         CASE WHEN json_type(body, '$.key_skills') = 'ARRAY' THEN
+           list_transform(from_json(json_extract(body, '$.key_skills'), '["JSON"]'), lambda x: x->>'name')
+         END AS key_skills
+  FROM fetched
+),
+compared AS (
+  SELECT *, row_number() OVER w = 1
+      OR description IS DISTINCT FROM lag(description) OVER w OR experience_id IS DISTINCT FROM lag(experience_id) OVER w
+      OR experience_name IS DISTINCT FROM lag(experience_name) OVER w OR key_skills IS DISTINCT FROM lag(key_skills) OVER w AS starts
+  FROM fields WINDOW w AS (PARTITION BY id ORDER BY fetched_at)
+)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to,
+       description, experience_id, experience_name, key_skills
+FROM compared WHERE starts WINDOW w AS (PARTITION BY id ORDER BY fetched_at)
+"""
+
 VACANCY_INGEST_SQL = _with("SELECT * FROM vacancies")
 
 SALARY_BY_STATED_GRADE_SQL = _with(

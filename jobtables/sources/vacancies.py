@@ -17,7 +17,7 @@ broadcasts them only when their measured size is under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtables.functions.salary import DEFAULT_TAX, net_salary
@@ -119,6 +119,17 @@ def page_items(
     return items_of_pages(parsed_search(latest_usable_pages(allowed).withColumn("status", F.lit(200))))
 
 
+def _detail_fields(parsed: DataFrame, keys: list[str]) -> DataFrame:
+    j = F.col("j")
+    return parsed.select(
+        *keys,
+        j["description"].alias("description"),
+        j["experience"]["id"].alias("experience_id"),
+        j["experience"]["name"].alias("experience_name"),
+        j["key_skills"]["name"].alias("key_skills"),
+    )
+
+
 def latest_details(detail_responses: DataFrame) -> DataFrame:
     """One row per vacancy id from its latest usable detail response.
 
@@ -130,14 +141,34 @@ def latest_details(detail_responses: DataFrame) -> DataFrame:
     usable = parsed_details(detail_responses).where("usable")
     picked = usable.groupBy("id").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
     d = parsed_details(picked.select("id", F.lit(200).alias("status"), "w.fetched_at", "w.body"))
-    j = F.col("j")
-    return d.select(
+    return _detail_fields(d, ["id"]).withColumn("skills_text", F.array_join("key_skills", " "))
+
+
+def detail_versions(detail_responses: DataFrame) -> DataFrame:
+    """Every version of each vacancy's detail, with the time it held.
+
+    A version starts where description, experience or key skills differ from the
+    fetch before it, and holds until the next one; ``valid_to`` of the last is NULL.
+    The order in which responses arrived does not matter.  Of several bodies fetched at
+    the same time the one that :func:`latest_details` would take counts.
+
+    Copies of a body are combined before the shuffle, and the fetches of an id are then
+    compared in one ordered pass.
+    """
+    usable = parsed_details(detail_responses).where("usable")
+    fetched = usable.groupBy("id", "fetched_at").agg(F.max("body").alias("body"))
+    parsed = parsed_details(fetched.withColumn("status", F.lit(200)))
+    rows = _detail_fields(parsed, ["id", "fetched_at"])
+    values = F.struct("description", "experience_id", "experience_name", "key_skills")
+    order = Window.partitionBy("id").orderBy("fetched_at")
+    changed = ~values.eqNullSafe(F.lag(values).over(order)) | (F.row_number().over(order) == 1)
+    starts = rows.withColumn("starts", changed).where("starts")
+    return starts.select(
         "id",
-        j["description"].alias("description"),
-        j["experience"]["id"].alias("experience_id"),
-        j["experience"]["name"].alias("experience_name"),
-        j["key_skills"]["name"].alias("key_skills"),
-        F.array_join(j["key_skills"]["name"], " ").alias("skills_text"),
+        F.row_number().over(order).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(order).alias("valid_to"),
+        "description", "experience_id", "experience_name", "key_skills",
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobtables.functions.grades import NOT_DEFINED
 from jobtables.operators import grading
+from jobtables.operators.estimates import typical_values
 from jobtables.operators.ranks import box_figures, kruskal_wallis
 from jobtables.operators.snapshots import current, publish
 from jobtables.operators.stats import column_profile, group_summary, histogram, mean_median
@@ -249,6 +250,19 @@ def vacancy_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ salary reports
 
 
+def salary_estimates(
+    spark: SparkSession, data_dir: str, levels: tuple[str, ...] = ("raw_grade", "experience_name", "region"), strength: float = 20.0
+) -> DataFrame:
+    """What each vacancy would typically pay, from its stated grade, experience and region.
+
+    Salaries of the vacancy itself never count, so rows that state one show how good
+    the estimates are.
+    """
+    rows = grading.with_grades(analysis_table(spark, data_dir)).select("id", "name", "avg_salary", *levels)
+    estimated = typical_values(rows, "id", "avg_salary", list(levels), strength, "estimated_salary")
+    return estimated.select("id", "name", "avg_salary", "estimated_salary")
+
+
 def salary_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows with a salary, mean and median net salary per searched region."""
     return group_summary(analysis_table(spark, data_dir), ["region"], "avg_salary")

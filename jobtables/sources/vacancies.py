@@ -130,6 +130,13 @@ def _detail_fields(parsed: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def latest_parsed_details(detail_responses: DataFrame) -> DataFrame:
+    """The latest usable response per vacancy id, its body parsed into ``j``; ties are broken by the body."""
+    usable = parsed_details(detail_responses).where("usable")
+    picked = usable.groupBy("id").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
+    return parsed_details(picked.select("id", F.lit(200).alias("status"), "w.fetched_at", "w.body"))
+
+
 def latest_details(detail_responses: DataFrame) -> DataFrame:
     """One row per vacancy id from its latest usable detail response.
 
@@ -138,10 +145,7 @@ def latest_details(detail_responses: DataFrame) -> DataFrame:
     and ``skills_text`` (the names joined by one space).  Exact ties in
     ``fetched_at`` are broken by the body.
     """
-    usable = parsed_details(detail_responses).where("usable")
-    picked = usable.groupBy("id").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
-    d = parsed_details(picked.select("id", F.lit(200).alias("status"), "w.fetched_at", "w.body"))
-    return _detail_fields(d, ["id"]).withColumn("skills_text", F.array_join("key_skills", " "))
+    return _detail_fields(latest_parsed_details(detail_responses), ["id"]).withColumn("skills_text", F.array_join("key_skills", " "))
 
 
 def detail_versions(detail_responses: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ def load_late_pickups(spark: SparkSession, table: str, arrived: DataFrame, rows:
 def pickup_day_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup table by day after a full load of all files but the last, and a late load of that one."""
     rows, _ = dl.parse_pickup_lines(read_table(spark, data_dir, "pickup_lines"))
+    rows = tb.stage_snapshot(rows)  # both loads read all rows
     last = read_table(spark, data_dir, "pickup_lines").agg(F.max("file_name")).first()[0]
     db = fresh_name("pickups")
     tb.create_database(spark, db, fresh_dir(spark, f"{db}-db"))

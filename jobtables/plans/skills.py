@@ -65,16 +65,17 @@ def skill_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_median(per_skill, ["skill"], "avg_salary").withColumnRenamed("n", "rows")
 
 
-def approx_top_skills(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most listed skills with their counts, in one aggregation pass.
+def approx_top_skills(spark: SparkSession, data_dir: str, k: int = 20, tracked: int = 16384) -> DataFrame:
+    """The ``k`` most listed skills with approximate counts, in one pass of fixed memory.
 
-    Counts are combined map-side per partition, so the shuffle carries one row
-    per skill and partition, and the top ``k`` are taken without a full sort.
-    The counts are exact, which meets any approximation bound.
+    Each task keeps a sketch of at most ``tracked`` skills, and the sketches are merged,
+    so memory does not grow with the number of skills.  Counts are exact while there
+    are fewer than three quarters as many; beyond that they are off by at most
+    3.5 / ``tracked`` of all listings.
     """
-    return skill_frequencies(spark, data_dir).orderBy(F.desc("vacancies"), "skill").limit(k).select(
-        "skill", F.col("vacancies").alias("approx_vacancies")
-    )
+    listed = vacancy_skills(vacancy_details(spark, data_dir))
+    top = listed.agg(F.expr(f"approx_top_k(skill, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("skill"), F.col("count").alias("approx_vacancies"))
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -162,5 +162,5 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFra
     Documents without an id are compared like all others; if one of them holds a
     passage, all documents without an id go, as nothing tells them apart.
     """
-    leaks = stored(benchmark_overlaps(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    leaks = stored(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "leaked-documents")
+    return docs.alias("docs").join(leaks.alias("leaks"), F.col("docs.doc_id").eqNullSafe(F.col("leaks.doc_id")), "left_anti")

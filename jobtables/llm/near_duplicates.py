@@ -32,6 +32,16 @@ ROWS = 6
 #: Width of the first rank interval; each later one doubles the ranks covered.
 FIRST_RANK = 1 / 64
 
+#: 64-bit columns that tell unlike sets apart without their shingles.
+PARITIES = [f"parity_{i}" for i in range(8)]
+#: Condition that all similar sets meet: sizes are near, and few shingles are in one set only.  Every
+#: such shingle flips one bit, so no more bits than that can differ.
+ALIKE = (
+    f"least(a.length, b.length) >= {SIMILARITY} * greatest(a.length, b.length)"
+    f" and {' + '.join(f'bit_count(a.{c} ^ b.{c})' for c in PARITIES)}"
+    f" <= {(1 - SIMILARITY) / (1 + SIMILARITY)} * (a.length + b.length) + 0.001"
+)
+
 _U = np.uint64
 
 
@@ -112,6 +122,14 @@ def _different(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[new], shingle[new]
 
 
+def parities(text: np.ndarray, shingle: np.ndarray, n_texts: int) -> np.ndarray:
+    """``PARITIES`` of each text: whether the number of its shingles that fall on a bit is odd."""
+    bits = 64 * len(PARITIES)
+    place = text * bits + (salted(shingle, 11) % _U(bits)).astype(np.int64)
+    odd = (np.bincount(place, minlength=n_texts * bits) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(n_texts, bits), axis=1).view(np.int64)
+
+
 def _band_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         node, ids = batch.column("node"), batch.column("doc_id")
@@ -121,11 +139,12 @@ def _band_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = end - row
             keys = band_keys(signatures(text, shingle, n, BANDS * ROWS), BANDS, ROWS)
             has_words = np.diff(words.first) > 0
+            length = pa.array(np.bincount(text, minlength=n).astype(np.int32))
             first = np.concatenate([[0], np.cumsum(np.where(has_words, BANDS, 0))]).astype(np.int32)
             values = pa.array(signed(keys[has_words].reshape(-1)))
-            yield pa.RecordBatch.from_arrays(
-                [node.slice(row, n), ids.slice(row, n), pa.ListArray.from_arrays(pa.array(first), values)], ["node", "doc_id", "bands"]
-            )
+            odd = [pa.array(np.ascontiguousarray(c)) for c in parities(text, shingle, n).T]
+            found = [node.slice(row, n), ids.slice(row, n), length, *odd, pa.ListArray.from_arrays(pa.array(first), values)]
+            yield pa.RecordBatch.from_arrays(found, ["node", "doc_id", "length", *PARITIES, "bands"])
 
 
 def distinct_shingles(words: Words) -> list[bytes]:
@@ -177,6 +196,17 @@ def similar_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b").mapInArrow(_similar, "a long, b long, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
+def _class_members(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``node`` (its text's key) and ``component``, which all members of a class share."""
+    schema = f"node long, doc_id long, length int, {', '.join(f'{c} long' for c in PARITIES)}, bands array<long>"
+    bands = stored(docs.select(text_key().alias("node"), "doc_id", "text").mapInArrow(_band_table, schema), "signatures")
+    texts = stored(bands.drop("doc_id").dropDuplicates(["node"]), "text-signatures")
+    keys = texts.select("node", "length", *PARITIES, F.explode("bands").alias("key"))
+    groups = linked_groups(keys, lambda pairs: similar_texts(docs, pairs), ALIKE)
+    grouped = bands.select("node", "doc_id").join(groups, "node", "left")
+    return stored(grouped.select("doc_id", "node", F.coalesce("component", "node").alias("component")), "class-members")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` and ``class_size``.
 
@@ -191,13 +221,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Links are searched through ``BANDS`` keys of ``ROWS`` signature coordinates:
     a pair at 0.8 shares a key with a probability of 99.7 %, one at 0.9 nearly always.
     """
-    bands = stored(docs.select(text_key().alias("node"), "doc_id", "text").mapInArrow(_band_table, "node long, doc_id long, bands array<long>"), "signatures")
-    keys = bands.select("node", F.explode("bands").alias("key")).distinct()
-    groups = linked_groups(keys, lambda pairs: similar_texts(docs, pairs))
-    members = stored(
-        bands.select("node", "doc_id").join(groups, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component")),
-        "class-members",
-    )
+    members = _class_members(docs)
     classes = members.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return members.join(classes, "component").select("doc_id", "class_id", "class_size")
 
@@ -208,13 +232,17 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The documents without near-duplicates: the smallest ``doc_id`` of each class stays.
+    """The documents without near-duplicates: the one with the smallest ``doc_id`` of each class stays.
 
-    All columns are kept.  Of rows that repeat both id and text one stays.
-    Documents without an id have no smallest one: each different text of theirs
-    stays, unless a document with an id is in its class.
+    All columns are kept.  A document is told by its id and text together, so ids may be
+    missing or repeated: one without an id stays unless another one is in its class.
+    Of rows that repeat both id and text one stays.
     """
-    classes = near_duplicate_classes(docs)
-    dropped = classes.where("doc_id != class_id or (doc_id is null and class_id is not null)").select("doc_id").distinct()
-    kept = docs.join(dropped.withColumnRenamed("doc_id", "dropped_id"), F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    members = _class_members(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "node")
+    kept = members.groupBy("component").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1")
+    lost = members.join(kept, "component").where(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("node") == F.col("kept.node"))))
+    lost = stored(lost.select("doc_id", "node").distinct(), "near-duplicates").alias("lost")
+    all_docs = docs.alias("docs")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("lost.doc_id")) & (F.xxhash64(F.coalesce(F.col("docs.text"), F.lit(""))) == F.col("lost.node"))
+    return all_docs.join(lost, same, "left_anti").dropDuplicates(["doc_id", "text"])

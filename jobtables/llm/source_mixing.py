@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtables.llm.tables import stored
+from jobtables.functions.once import with_column_once
+from jobtables.llm.tables import stored, unused_name
 from jobtables.session import read_table
 
 #: Without given weights, a source's share is its document count to this power.
@@ -67,14 +68,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size: int | N
     like others.
     """
     docs = docs.drop("copy", "position")
-    rates = repetition_rates(docs, weights, size).withColumnRenamed("source", "rated_source")
-    joined = docs.join(rates, F.col("source").eqNullSafe(F.col("rated_source")))
-    draws = F.transform(
-        F.sequence(F.lit(1), F.col("parts")),
-        lambda part: F.size(F.filter("steps", lambda step: step <= uniform("doc_id", "text", F.lit(seed), part))),
-    )
+    rated = unused_name(docs, "rated")
+    rates = repetition_rates(docs, weights, size).select(F.struct("*").alias(rated))
+    joined = docs.join(rates, F.col("source").eqNullSafe(F.col(f"{rated}.source")))
+    # drawn once per document and part, and then compared with every step
+    values = F.transform(F.sequence(F.lit(1), F.col(f"{rated}.parts")), lambda part: uniform("doc_id", "text", F.lit(seed), part))
+    drawn = unused_name(joined, "drawn")
+    drawn_rows = with_column_once(joined, drawn, values)
+    draws = F.transform(drawn, lambda value: F.size(F.filter(f"{rated}.steps", lambda step: step <= value)))
     times = F.aggregate(draws, F.lit(0), lambda total, n: total + n)
-    copies = joined.withColumn("copy", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))).select(*docs.columns, "copy")
+    copies = drawn_rows.withColumn("copy", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))).select(*docs.columns, "copy")
     placed = copies.withColumn("position", F.xxhash64("doc_id", "text", "copy", F.lit(seed + 1)))
     return placed.repartition("position").sortWithinPartitions("position")
 

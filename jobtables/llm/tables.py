@@ -22,6 +22,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or one like it, for a further column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def text_key() -> Column:
     """64-bit hash of a document's text; a null text counts as empty."""
     return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))

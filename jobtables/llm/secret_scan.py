@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtables.functions.once import with_column_once
+from jobtables.llm.quality_rules import let
 from jobtables.llm.tables import stored
 from jobtables.session import read_table
 
@@ -30,6 +31,8 @@ class Kind(NamedTuple):
     base: bool = True
 
 
+SPANS = "array<struct<start:int,kind:int,end:int,value:bigint>>"
+
 #: Listed order breaks ties between spans with one start.
 KINDS = (
     Kind("assign", "((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
@@ -50,7 +53,7 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
     values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group))
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)) if kind.group else values
     parts = F.arrays_zip(F.split(text, kind.pattern).alias("gap"), matches.alias("match"), values.alias("value"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint>>")
+    none = F.array().cast(SPANS)
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -59,7 +62,18 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
         found = F.when(F.length(part["value"]) >= kind.length, F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), found.alias("spans"))
 
-    all_spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def join(state: Column, piece: Column) -> Column:
+        moved = F.transform(piece["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"]))
+        return F.struct((state["at"] + piece["at"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
+    def pieces(all_parts: Column) -> Column:
+        """Appending copies a list, so spans are gathered in pieces of about the square root of their number."""
+        size = F.ceil(F.sqrt(F.size(all_parts))).cast("int")
+        firsts = F.sequence(F.lit(1), F.size(all_parts), size)
+        return F.transform(firsts, lambda i: F.aggregate(F.slice(all_parts, i, size), F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+
+    groups = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+    all_spans = F.aggregate(let(parts, pieces), groups, join, lambda s: F.flatten(s["spans"]))
     return F.when(text.rlike(kind.pattern), all_spans).otherwise(none)
 
 

@@ -30,8 +30,10 @@ FEWEST_WORDS = 10
 LABELLED_ROWS = 50_000
 #: Letters of a stem; a shorter word is its own stem.
 STEM = 5
-#: A stem marks toxic texts if it is in this many of them, and if they are this share of all texts that hold it.
+#: A stem marks toxic texts if it is in this many and this part of them, so that no group of copies makes a rule,
+#: and if they are this share of all texts that hold it.
 FEWEST_TOXIC = 5
+TOXIC_PART = 0.02
 TOXIC_SHARE = 0.8
 #: Stems that the model keeps, the most frequent ones first.
 MOST_STEMS = 1000
@@ -134,6 +136,7 @@ def learn_toxic_stems(docs: DataFrame, labels: DataFrame) -> ToxicStems:
     """
     marked = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
+    fewest = max(FEWEST_TOXIC, TOXIC_PART * (sample.agg(F.sum("toxic")).first()[0] or 0))
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
     def numbered(stems: Column, n: int) -> Column:
@@ -145,7 +148,7 @@ def learn_toxic_stems(docs: DataFrame, labels: DataFrame) -> ToxicStems:
 
     stems = F.sort_array(F.transform(F.array_distinct(F.array_remove(_letter_words(F.col("text")), "")), _stem))
     counts = texts.select("toxic", F.inline(let(stems, found))).groupBy("stem", "words").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    sure = counts.where((F.col("n_toxic") >= FEWEST_TOXIC) & (F.col("n_toxic") >= TOXIC_SHARE * (F.col("n") + 1)))
+    sure = counts.where((F.col("n_toxic") >= fewest) & (F.col("n_toxic") >= TOXIC_SHARE * (F.col("n") + 1)))
     rows = sure.orderBy(F.desc("n_toxic"), "stem", "words").limit(MOST_STEMS).collect()
     return ToxicStems([r.stem for r in rows if r.words == 1], [r.stem for r in rows if r.words == 2])
 
@@ -183,7 +186,7 @@ def standard_rules(m: Mapping[str, Column] | Column | None = None, stems: ToxicS
         Rule("word length", (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 15 * m["n_words"])),
         Rule("toxic words", is_toxic(text, stems)),
         Rule("capitals", F.regexp_count(text, F.lit("[A-Z]")) > 0.5 * m["word_chars"]),
-        Rule("few letters", F.regexp_count(text, F.lit("[\\p{L}]")) < 0.5 * m["word_chars"]),
+        Rule("few letters", F.length(F.regexp_replace(text, "[^\\p{L}]+", "")) < 0.5 * m["word_chars"]),
     ]
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobtables.functions.text import english_steps, strip_html
+from jobtables.operators import classify
 from jobtables.operators.classify import train_text_tree
 from jobtables.operators.ranks import exact_quantiles
 from jobtables.plans import airports, vacancies
@@ -86,6 +87,17 @@ def test_a_label_held_by_one_row_does_not_stop_training(spark):
     assert report.n_train + report.n_test == len(rows)
 
 
+def test_trees_are_fitted_on_few_partitions(spark, monkeypatch):
+    """Made-up titles in 40 partitions; each partition would send statistics for every node of every tree."""
+    seen, fit = [], classify.DecisionTreeClassifier.fit
+    monkeypatch.setattr(classify.DecisionTreeClassifier, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    rows = [(str(i), f"word{i % 5} text", "ab"[i % 2]) for i in range(80)]
+    table = spark.createDataFrame(rows, "id string, text string, grade string").repartition(40)
+    _, report = train_text_tree(table, "id", "text", "grade", min_df=2.0, folds=2)
+    assert seen == [1, 1, 1] and report.n_train + report.n_test == len(rows)
+    assert classify.tree_partitions(1_000_000, 20_000) > classify.tree_partitions(1_000_000, 300) > 1
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
 def test_employer_rows_add_up_to_the_grade_report(spark, request, which):
     folder = request.getfixturevalue(which)

@@ -16,10 +16,13 @@ from jobtables.operators.snapshots import current, publish
 from jobtables.sources import delimited as dl
 from jobtables.sources import vacancies as vac
 from jobtables.sources.responses import PAGE_KEY, parsed_details, parsed_search
-from jobtables.streaming.versions import batch_writer, compact, current_rows, run_available
+from jobtables.streaming.versions import batch_writer, compact, current_rows, run_available, start_with_state
 
 # ------------------------------------------------------------------- pickups
 
+#: Parts of the running counts.  Each part is saved after every batch, however few bases it holds.
+STATE_PARTITIONS = 16
+
 
 def run_pickup_base_counts(spark: SparkSession, folder: str, checkpoint: str, output: str) -> None:
     """Maintain rows and located rows per dispatching base over the pickup files in ``folder``.
@@ -42,7 +45,8 @@ def run_pickup_base_counts(spark: SparkSession, folder: str, checkpoint: str, ou
     def write(batch: DataFrame, batch_id: int) -> None:
         publish(batch, output)
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    query = counts.writeStream.outputMode("complete").foreachBatch(write)
+    run_available(query, checkpoint, lambda q: start_with_state(spark, q, STATE_PARTITIONS))
 
 
 def pickup_base_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from jobtables.session import fresh_dir
+from jobtables.streaming import jobs
 from jobtables.streaming.versions import batch_writer, compact, current_rows
 
 SCHEMA = "k string, t timestamp_ntz, v string"
@@ -46,3 +48,20 @@ def test_equal_times_break_ties_by_payload(spark):
     write = batch_writer(path, ["k"], "t", ["v"])
     write(_batch(spark, [("a", 4, "x"), ("a", 4, "y"), ("a", 4, "x")]), 0)
     assert _current(spark, path) == {"a": (4, "y")}
+
+
+def test_pickup_counts_keep_few_state_parts(spark, tmp_path):
+    """Made-up pickups; every run saves each part of the state, so parts must not follow the session's setting."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    folder, checkpoint, output = (str(tmp_path / name) for name in ("in", "checkpoint", "out"))
+    try:
+        for i in range(2):
+            lines = ["Dispatching_base_num,Pickup_date,Affiliated_base_num,locationID", f"B{i},2015-05-17 09:47:00,B1,{i}", "B1,2015-05-17 09:48:00,B1,"]
+            spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.mode("append").text(folder)
+            jobs.run_pickup_base_counts(spark, folder, checkpoint, output)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted(map(tuple, jobs.pickup_base_counts(spark, output).collect())) == [("B0", 1, 1), ("B1", 3, 1)]
+    assert len([name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]) == jobs.STATE_PARTITIONS
